@@ -17,12 +17,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from tillwatch.constants import FAMILIES, SHARE_THRESHOLD, SIGMA_K
 from tillwatch.sources.models import DetectorModel
 
 SCORE_FIELDS = {
+    "fam_anomaly": BooleanType(),
+    "fam_value": DoubleType(),
+    "fam_pct": DoubleType(),
+    "fam_flagged": IntegerType(),
+    "fam_first": IntegerType(),
     "z": DoubleType(),
     "t": DoubleType(),
     "z_hat": DoubleType(),
@@ -79,6 +84,7 @@ def scorer(model: DetectorModel, outputs=("error", "share", "sigma_flag", "share
     width = len(model.features)
     wanted = tuple(outputs)
     threshold = float(share_threshold)
+    groups = [np.array(idx, dtype=int) - 1 for idx in model_families(model).values()]
 
     @F.pandas_udf(schema)
     def score(features: pd.Series) -> pd.DataFrame:
@@ -104,6 +110,18 @@ def scorer(model: DetectorModel, outputs=("error", "share", "sigma_flag", "share
             "sigma_flag": (err >= hi) | (err <= lo),
             "share_flag": share > threshold,
         }
+        if any(name.startswith("fam_") for name in wanted):
+            flags = result["sigma_flag"] | result["share_flag"]
+            last = np.array([g[-1] for g in groups], dtype=int)
+            result["fam_anomaly"] = np.stack([flags[:, g].any(axis=1) for g in groups], axis=1)
+            result["fam_flagged"] = np.stack([flags[:, g].sum(axis=1) for g in groups], axis=1).astype(np.int32)
+            result["fam_value"] = err[:, last]
+            result["fam_pct"] = share[:, last]
+            first = np.stack(
+                [np.where(flags[:, g].any(axis=1), g[np.argmax(flags[:, g], axis=1)] + 1, 0) for g in groups],
+                axis=1,
+            )
+            result["fam_first"] = first.astype(np.int32)
         return pd.DataFrame({name: list(result[name]) for name in wanted})
 
     return score
@@ -121,6 +139,32 @@ def with_scores(
     return df.withColumn("_score", s).select("*", *[F.col(f"_score.{o}").alias(o) for o in outputs]).drop("_score")
 
 
+def model_families(model: DetectorModel) -> dict[str, list[int]]:
+    """The model's families in the fixed family order, each with its 1-based feature positions."""
+    positions = model.family_positions()
+    return {fam: positions[fam] for fam in FAMILIES if fam in positions}
+
+
+def family_rows(keys: list[str], model: DetectorModel) -> list[Column]:
+    """Select list giving one row per family from the scorer's ``fam_*`` arrays."""
+    names = F.array(*[F.lit(f) for f in model_families(model)])
+    zipped = F.arrays_zip(
+        names.alias("family"),
+        F.col("fam_anomaly").alias("anomaly"),
+        F.col("fam_value").alias("value"),
+        F.col("fam_pct").alias("pct"),
+        F.col("fam_flagged").alias("flagged"),
+    )
+    return [*keys, F.inline(zipped)]
+
+
+def types_from_first(model: DetectorModel) -> Column:
+    """Anomalous families ordered by first flagged position, from the scorer's ``fam_first``."""
+    names = F.array(*[F.lit(f) for f in model_families(model)])
+    pairs = F.arrays_zip(F.col("fam_first").alias("p"), names.alias("f"))
+    return F.transform(F.array_sort(F.filter(pairs, lambda e: e["p"] > 0)), lambda e: e["f"])
+
+
 def _flag(i: int) -> Column:
     """Whether the feature at 0-based index ``i`` is flagged by either rule."""
     return F.col("sigma_flag")[i] | F.col("share_flag")[i]

@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file beside this module computes one query's rows from
+the input tables registered as views under their own names.  Tests run the
+query in Spark and the SQL in DuckDB over the same small tables and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_statements() -> dict[str, str]:
+    """Query name to SQL text, for every ``.sql`` file here."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
