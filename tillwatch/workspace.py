@@ -2,7 +2,7 @@
 
 Input tables are Parquet datasets named ``<data_dir>/<table>.parquet``.  Output
 tables (enriched series, verdicts, quarantines, outboxes, model versions) go to
-a workspace folder that every executor can reach: the ``tillwatch.output.dir``
+a workspace folder that every executor can reach: the ``spark.tillwatch.output.dir``
 setting when given, else a ``tillwatch`` folder inside the cluster's shared
 ``spark.checkpoint.dir``.  Only a local-mode session with neither setting gets
 a fresh temporary folder of its own; on a cluster that is an error, since a
@@ -18,7 +18,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-OUTPUT_DIR_KEY = "tillwatch.output.dir"
+OUTPUT_DIR_KEY = "spark.tillwatch.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
