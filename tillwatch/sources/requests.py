@@ -69,16 +69,17 @@ def _value(field: Column, type_name: str) -> Column:
     return F.try_variant_get(field, "$", type_name)
 
 
-def decode_requests(requests: DataFrame) -> DataFrame:
+def decode_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct request_id with its typed record and ``reason``.
 
     ``reason`` is null for a valid record, 'bad_json' when the body is null,
     undecodable or not an object, and 'bad_field' when a required key is
     missing or of the wrong JSON type, a count is negative, the day is not a
     'YYYY-MM-DD' date or the time is not a valid minute label.  Copies of a
-    request are dropped before decoding, so each request is decoded once.
+    request are dropped before decoding, so each request is decoded once;
+    streams pass ``dedupe=False`` and drop copies with watermarked state instead.
     """
-    once = requests.dropDuplicates(["request_id"])
+    once = requests.dropDuplicates(["request_id"]) if dedupe else requests
     rec = decode_body(F.col("body"))
     step1 = once.select("request_id", "received_at", "body", rec.alias("_rec"))
     step2 = step1.select(
