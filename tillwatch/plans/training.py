@@ -157,3 +157,36 @@ def load_detector_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     features, models = read_model_tables(spark, data_dir)
     return current_model_rows(features, models)
+
+
+FOREST_TREES = 100
+FOREST_SAMPLE = 256
+
+
+def fit_isolation_forest(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
+    """Fits an isolation forest over every terminal minute's features; stores its node table."""
+    from tillwatch.operators.forest import fit_forest
+    from tillwatch.plans.monitoring import series_feature_vectors
+
+    rows = cut_lineage(series_feature_vectors(spark, data_dir).select("series_id", "bucket", "features"))
+    nodes = fit_forest(rows, ["series_id", "bucket"], trees=trees, sample=sample)
+    return replace_table(nodes, table_dir(spark, data_dir, "model_isolation_forest"))
+
+
+def isolation_forest_scores(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
+    """Scores every terminal minute with the fitted forest, most isolated first.
+
+    Fits the forest first when the workspace holds none.  The output is
+    range-partitioned by descending score, so the ranking is a distributed sort.
+    """
+    from tillwatch.operators.forest import forest_scorer
+    from tillwatch.plans.monitoring import series_feature_vectors
+
+    path = table_dir(spark, data_dir, "model_isolation_forest")
+    if not table_exists(spark, path):
+        fit_isolation_forest(spark, data_dir, trees, sample)
+    nodes = spark.read.parquet(path).toPandas()
+    scorer = forest_scorer(nodes, sample)
+    rows = series_feature_vectors(spark, data_dir)
+    scored = rows.select("series_id", "bucket", scorer(F.col("features")).alias("s"))
+    return scored.select("series_id", "bucket", "s.score", "s.path_length").orderBy(F.col("score").desc(), "series_id", "bucket")
