@@ -136,3 +136,28 @@ def status_series_build(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_dir(spark, data_dir, "enriched_series")
     written = replace_table(enriched.withColumn("day", utc_date(F.col("bucket"))), path, ["day"])
     return written.select(*ENRICHED_COLUMNS)
+
+
+def encode_records(enriched: DataFrame) -> DataFrame:
+    """Each enriched minute as the JSON record a scoring client sends (series, day, label, values)."""
+    from tillwatch.functions.labels import minute_label
+
+    record = F.to_json(
+        F.struct(
+            F.col("series_id"),
+            F.date_format(utc_date(F.col("bucket")), "yyyy-MM-dd").alias("day"),
+            minute_label(F.col("minute_of_day")).alias("time"),
+            *[F.col(s) for s in STATUSES],
+            *[F.col(c) for c in ROLLING_COLUMNS],
+        )
+    )
+    return enriched.select(*KEY, record.alias("record"))
+
+
+def encode_enriched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serialises every enriched terminal minute as a JSON record and writes them as JSON lines."""
+    out = encode_records(enriched_series(pivot_status_counts(spark, data_dir)))
+    path = table_dir(spark, data_dir, "enriched_records")
+    table = replace_table(out, path)
+    table.select("record").write.mode("overwrite").text(table_dir(spark, data_dir, "enriched_records_jsonl"))
+    return table
