@@ -254,46 +254,24 @@ def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def scored_with_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, m = scored_requests(spark, data_dir)
-    return df.withColumn("anomaly_types_list", detect.anomaly_types(m)).withColumn(
-        "_first", _first_positions(m)
-    )
-
-
-def _first_positions(m: DetectorModel):
-    """Per family, the first flagged position (null when none), as an array of structs."""
-    positions = m.family_positions()
-    from tillwatch.constants import FAMILIES
+def digests(flagged: DataFrame, m: DetectorModel) -> DataFrame:
+    """One digest per ``digest_minute``: distinct anomalous families ordered by first flagged position.
 
-    entries = []
-    for fam in FAMILIES:
-        idx = positions.get(fam, [])
-        if not idx:
-            continue
-        firsts = [F.when(detect._flag(p - 1), F.lit(p)) for p in idx]
-        first = firsts[0] if len(firsts) == 1 else F.least(*firsts)
-        entries.append(F.struct(first.alias("p"), F.lit(fam).alias("f")))
-    return F.filter(F.array(*entries), lambda e: e["p"].isNotNull())
-
-
-def digests(flagged: DataFrame, minute_col: str) -> DataFrame:
-    """One digest per minute: distinct anomalous families ordered by first flagged position.
-
-    ``flagged`` has one row per anomalous request with ``_first`` (family and
-    first flagged position).  The per-minute aggregate keeps, per family, the
-    smallest position (``min`` combines map-side), so no minute's requests are
-    ever gathered in one place.
+    ``flagged`` holds one row per anomalous request with the scorer's
+    ``fam_first`` array.  Per minute only one minimum per family and a count
+    are kept (combined map-side), so no minute's requests are gathered in one place.
     """
-    per_family = flagged.select(minute_col, F.explode("_first").alias("e")).groupBy(minute_col, "e.f").agg(
-        F.min("e.p").alias("p")
+    fams = list(detect.model_families(m))
+    per_min = flagged.groupBy("digest_minute").agg(
+        *[F.min(F.when(F.col("fam_first")[i] > 0, F.col("fam_first")[i])).alias(f"p_{f}") for i, f in enumerate(fams)],
+        F.count(F.lit(1)).alias("requests"),
     )
-    types = per_family.groupBy(minute_col).agg(F.array_sort(F.collect_list(F.struct("p", "f"))).alias("_t"))
-    counts = flagged.groupBy(minute_col).agg(F.count(F.lit(1)).alias("requests"))
-    return types.join(counts, minute_col).select(
-        F.col(minute_col).alias("digest_minute"),
+    entries = F.array(*[F.struct(F.col(f"p_{f}").alias("p"), F.lit(f).alias("f")) for f in fams])
+    ordered = F.transform(F.array_sort(F.filter(entries, lambda e: e["p"].isNotNull())), lambda e: e["f"])
+    return per_min.select(
+        "digest_minute",
         F.lit(ALERT_MESSAGE).alias("message"),
-        F.array_join(F.transform("_t", lambda e: e["f"]), ",").alias("anomaly_types"),
+        F.array_join(ordered, ",").alias("anomaly_types"),
         F.col("requests").cast("long").alias("requests"),
     )
 
@@ -304,10 +282,11 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     The outbox keeps one row per minute: minutes already in it are not added
     again, so a rerun adds no duplicates.
     """
-    df = scored_with_types(spark, data_dir)
-    flagged = df.where(F.size("_first") > 0).withColumn("minute", utc_minute_start(F.col("received_at")))
-    out = digests(flagged, "minute")
-    return append_outbox(spark, table_dir(spark, data_dir, "alert_outbox"), out)
+    df, m = scored_requests(spark, data_dir, outputs=("fam_first",))
+    flagged = df.where(F.exists("fam_first", lambda p: p > 0)).withColumn(
+        "digest_minute", utc_minute_start(F.col("received_at"))
+    )
+    return append_outbox(spark, table_dir(spark, data_dir, "alert_outbox"), digests(flagged, m))
 
 
 def append_outbox(spark: SparkSession, path: str, digests_df: DataFrame) -> DataFrame:
