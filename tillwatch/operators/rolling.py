@@ -95,20 +95,32 @@ def rolling_statistics(
     preceding = n - 1
     frames = chunked(number_rows(wide), preceding, chunk_rows)
     w = frame_window(preceding)
+    order = Window.partitionBy("series_id", "_chunk").orderBy("_rn")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
     warm = F.col("_rn") < F.lit(preceding)
 
     def stat(expr: Column) -> Column:
         return F.when(warm, F.lit(0.0)).otherwise(expr.cast("double"))
 
     a = F.col(against).cast("long")
-    sa = F.sum(a).over(w)
-    saa = F.sum(a * a).over(w)
+    moments = {"_a": a, "_aa": a * a}
+    for s in statuses:
+        x = F.col(s).cast("long")
+        moments[f"_x_{s}"] = x
+        moments[f"_xx_{s}"] = x * x
+        moments[f"_ax_{s}"] = a * x
+    # Running sums are computed incrementally; a frame's sum is the running sum
+    # minus the running sum n rows earlier, exact in integer arithmetic.
+    cums = frames.select("*", *[F.sum(e).over(running).alias(f"_c{k}") for k, e in moments.items()])
+
+    def frame_sum(k: str) -> Column:
+        return F.col(f"_c{k}") - F.coalesce(F.lag(f"_c{k}", n).over(order), F.lit(0))
+
+    sa, saa = frame_sum("_a"), frame_sum("_aa")
     corr, sums, avgs, mins, maxs = [], [], [], [], []
     for s in statuses:
         x = F.col(s).cast("long")
-        sx = F.sum(x).over(w)
-        sxx = F.sum(x * x).over(w)
-        sax = F.sum(a * x).over(w)
+        sx, sxx, sax = frame_sum(f"_x_{s}"), frame_sum(f"_xx_{s}"), frame_sum(f"_ax_{s}")
         corr.append(stat(_corr(n, sax, sa, sx, saa, sxx)).alias(f"{s}_approved_roll30_corr"))
         sums.append(stat(sx).alias(f"{s}_roll30_cumsum"))
         avgs.append(stat(sx.cast("double") / F.lit(float(n))).alias(f"{s}_roll30_avg"))
@@ -117,8 +129,9 @@ def rolling_statistics(
             low = sx.cast("double") / F.lit(float(n))
         mins.append(stat(low).alias(f"{s}_roll30_min"))
         maxs.append(stat(F.max(x).over(w)).alias(f"{s}_roll30_max"))
-    out = frames.select("*", *corr, *sums, *avgs, *mins, *maxs)
-    return out.where(F.col("_chunk") == F.col("_home")).drop("_rn", "_chunk", "_home")
+    frames = cums
+    out = frames.select(*wide.columns, "_chunk", "_home", *corr, *sums, *avgs, *mins, *maxs)
+    return out.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
 
 
 def rolling_sums(
