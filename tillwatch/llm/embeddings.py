@@ -97,7 +97,7 @@ def similar_vectors(
         return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     units = units.where(F.size("unit") == lengths["length"])
     place = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = units.where(place < sample_rows / lengths["count"]).orderBy("id").select("unit").toPandas()["unit"]
+    sample = units.where(place < sample_rows / lengths["count"]).orderBy("id").select("unit").toArrow().to_pandas()["unit"]
     known = np.array(sample.tolist()) if len(sample) else np.eye(lengths["length"])
     mean, projection = learn_rotation(known)
     tables = -(-projection.shape[1] // 8)

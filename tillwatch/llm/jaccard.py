@@ -65,9 +65,9 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
         yield pd.DataFrame({"cell": used.astype("int32"), "texts": cells[used]})
 
     parts = docs.select(F.col(text).alias("text")).mapInPandas(count, "cell int, texts long")
-    total = parts.groupBy("cell").agg(F.sum("texts").alias("texts")).toPandas()  # one row for each cell at most
+    total = parts.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()  # one row for each cell at most
     counts = np.zeros(CELLS, np.int64)
-    counts[total["cell"].to_numpy(np.int64)] = total["texts"]
+    counts[total["cell"].to_numpy()] = total["texts"]
     return np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
 
 

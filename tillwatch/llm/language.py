@@ -65,9 +65,9 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, np.n
         yield pd.DataFrame({"feature": used, "texts": seen[used]})
 
     parts = docs.select(F.col(text).alias("text")).mapInPandas(count, "feature long, texts long")
-    total = parts.groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas()  # one row for each feature at most
+    total = parts.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()  # one row for each feature at most
     counts = np.zeros(FEATURES + 1, np.int64)
-    counts[total["feature"].to_numpy(np.int64)] = total["texts"]
+    counts[total["feature"].to_numpy()] = total["texts"]
     return int(counts[FEATURES]), counts[:FEATURES]
 
 
@@ -90,7 +90,7 @@ def training_sample(docs: DataFrame, text: str, lang: str, key: str, per_languag
             )
 
     rows = chosen.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sample = rows.mapInPandas(pack, "lang string, features binary, counts binary").toPandas()
+    sample = rows.mapInPandas(pack, "lang string, features binary, counts binary").toArrow().to_pandas()
     return sample.sort_values(["lang", "features", "counts"], ignore_index=True)
 
 

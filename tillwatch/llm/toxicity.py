@@ -71,7 +71,7 @@ def labelled_words(docs: DataFrame, labels: DataFrame, label: str, text: str, ke
             found = [" ".join(sorted(set(_WORD.findall(t.lower())))) if isinstance(t, str) else "" for t in batch["text"]]
             yield pd.DataFrame({"label": batch["label"].astype("int64"), "words": found})
 
-    sample = chosen.select(F.col("__label").alias("label"), "text").mapInPandas(words, "label long, words string").toPandas()
+    sample = chosen.select(F.col("__label").alias("label"), "text").mapInPandas(words, "label long, words string").toArrow().to_pandas()
     return sample.sort_values(["label", "words"], ignore_index=True)
 
 
