@@ -25,7 +25,7 @@ from tillwatch.llm.words import mix, shingle_hashes
 SHINGLE, SIMILAR = 5, (3, 4)
 
 #: Cells in which the frequency of shingles is estimated, and the count from which one is spread over tasks.
-CELLS, FREQUENT = 1 << 20, 1 << 14
+CELLS, FREQUENT = 1 << 18, 1 << 14
 
 #: Members of a group that are opened together.
 OPENED = 64
@@ -41,31 +41,32 @@ def _signature(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, the text's hash, the size of its set and the set's signature (null without shingles), for every row."""
+def _first_pass(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """What one reading of all texts tells, in two kinds of rows.
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Each document gives its ``id``, the text's hash, the size of its set and the
+    set's signature (null without shingles).  Each task adds how many of its
+    texts have a shingle in each ``cell``.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cells = np.zeros(CELLS, np.int64)
         for batch in batches:
             sets = [shingle_set(t) for t in batch.pop("text")]
-            yield batch.assign(size=[len(s) for s in sets], signature=pd.array([_signature(s) if len(s) else None for s in sets], "Int64"))
+            for shingles in sets:
+                np.add.at(cells, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
+            signatures = pd.array([_signature(s) if len(s) else None for s in sets], "Int64")
+            yield batch.assign(size=[len(s) for s in sets], signature=signatures, cell=None, texts=None)
+        used = np.flatnonzero(cells)
+        yield pd.DataFrame({"id": None, "text_hash": None, "size": None, "signature": None, "cell": used, "texts": cells[used]})
 
     source = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    return source.mapInPandas(sign, "id long, text_hash long, size long, signature long")
+    return source.mapInPandas(read, "id long, text_hash long, size long, signature long, cell long, texts long")
 
 
-def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
+def _frequencies(first_pass: DataFrame) -> np.ndarray:
     """How many texts have a shingle in each cell: never less than those that have a given shingle of it."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for value in batch["text"]:
-                np.add.at(cells, (shingle_set(value) % np.uint64(CELLS)).astype(np.int64), 1)
-        used = np.flatnonzero(cells)
-        yield pd.DataFrame({"cell": used.astype("int32"), "texts": cells[used]})
-
-    parts = docs.select(F.col(text).alias("text")).mapInPandas(count, "cell int, texts long")
-    total = parts.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()  # one row for each cell at most
+    total = first_pass.where("cell is not null").groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()  # one row for each cell at most
     counts = np.zeros(CELLS, np.int64)
     counts[total["cell"].to_numpy()] = total["texts"]
     return np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
@@ -144,10 +145,27 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(den * F.col("common") >= num * (F.col("m") + F.col("n") - F.col("common"))).select("a", "b").distinct()
 
 
-def _near(size: str, least: str, most: str) -> Column:
-    """Whether a set of this size can be similar to one from ``least`` to ``most`` in size."""
+def _least_shared(m: Column, n: Column) -> Column:
+    """How many rare shingles two similar sets of these sizes share at least.
+
+    Of all that they must share, only so many can lie beyond the rare ones of
+    the set whose rare ones end first.
+    """
+    num, den = SIMILAR
+    beyond = F.ceil(num * F.greatest(m, n) / den) - 1
+    return F.greatest(F.ceil(num * (m + n) / (num + den)) - beyond, F.lit(1))
+
+
+def _could_reach(query: Column, least: Column, most: Column, shared: Column) -> Column:
+    """Whether a group with members from ``least`` to ``most`` in size could hold a set similar to the query's.
+
+    The number to share grows up to the query's own size and falls beyond, so
+    its lowest value lies at one of the ends (less one for rounding).
+    """
     num, den = SIMILAR
-    return (den * F.col(size) >= num * F.col(least)) & (den * F.col(most) >= num * F.col(size))
+    low, high = F.greatest(least, F.ceil(num * query / den)), F.least(most, F.floor(den * query / num))
+    needed = F.least(_least_shared(query, low), _least_shared(query, high)) - 1
+    return (low <= high) & (shared >= needed)
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,22 +178,29 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     columns other than the key and the text are ignored.
     """
     scratch = Scratch(docs.sparkSession)
-    rows = scratch.keep(_signatures(docs, key, text), "signatures")
-    frequencies = _frequencies(docs, text)
-    shared = scratch.keep(_rare_shingles(docs, text, frequencies), "shared")
-    nodes = shared.select("signature").distinct()
+    first_pass = scratch.keep(_first_pass(docs, key, text), "first-pass")
+    rows = first_pass.where("cell is null").select("id", "text_hash", "size", "signature")
+    shared = scratch.keep(_rare_shingles(docs, text, _frequencies(first_pass)), "shared")
     named = rows.where("signature is not null").groupBy("signature").agg(F.min(F.struct("id", "text_hash")).alias("one"))
-    wanted = scratch.keep(named.join(nodes, "signature").select("signature", "one.*"), "wanted")
-    sets = scratch.keep(_sets_of(docs, copied_if_small(wanted), key, text), "sets")
+    named = scratch.keep(named.select("signature", "one.*"), "named")
 
-    # groups: each set joins the first one with which it shares the most rare shingles, if they are similar
-    heads = scratch.keep(shared.groupBy("token").agg(F.min("signature").alias("head")), "heads")
-    votes = shared.join(heads, "token").where("head < signature").groupBy("signature", "head").agg(F.count("*").alias("votes"))
-    chosen = votes.groupBy("signature").agg(F.max(F.struct("votes", "head")).alias("most")).select(F.col("signature").alias("a"), F.col("most.head").alias("b"))
-    links = scratch.keep(_linked(scratch.keep(chosen, "chosen"), sets), "links")
-    groups = scratch.keep(connected_components(links, scratch), "groups")
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (``a``, ``b``) whose whole sets are similar."""
+        pairs = scratch.keep(pairs, "pairs")
+        nodes = pairs.select(F.col("a").alias("signature")).unionByName(pairs.select(F.col("b").alias("signature"))).distinct()
+        wanted = scratch.keep(named.join(nodes, "signature"), "wanted")
+        return scratch.keep(_linked(pairs, scratch.keep(_sets_of(docs, copied_if_small(wanted), key, text), "sets")), "links")
 
-    # the matrix: which groups have which rare shingle, for shingles of several groups
+    # groups: each set joins the first one with which it shares the most rare shingles, if they are similar
+    heads = scratch.keep(shared.groupBy("token").agg(F.min(F.struct("signature", "size")).alias("head")).select("token", "head.signature", "head.size"), "heads")
+    heads = heads.select("token", F.col("signature").alias("head"), F.col("size").alias("head_size"))
+    votes = shared.join(heads, "token").where("head < signature").groupBy("signature", "size", "head", "head_size").agg(F.count("*").alias("votes"))
+    able = votes.where(F.col("votes") >= _least_shared(F.col("size"), F.col("head_size")))
+    chosen = able.groupBy("signature").agg(F.max(F.struct("votes", "head")).alias("most")).select(F.col("signature").alias("a"), F.col("most.head").alias("b"))
+    within = linked(chosen)
+    groups = scratch.keep(connected_components(within, scratch), "groups")
+
+    # the matrix: which groups have which rare shingles, for shingles of several groups
     grouped = shared.join(groups, shared["signature"] == groups["node"], "left").select("token", "signature", "size", F.coalesce("component", "signature").alias("group"))
     grouped = scratch.keep(grouped, "grouped")
     between = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
@@ -184,24 +209,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
     piece = F.pmod(F.xxhash64("signature"), F.ceil(F.col("members") / OPENED)).cast("long").alias("piece")
     members = scratch.keep(members.join(sizes, "group").select("signature", "size", "group", piece), "members")
-    columns = matrix.join(members.select("signature", "piece"), "signature").groupBy("token", "group", "piece").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    columns = scratch.keep(columns, "columns")
-    queries = matrix.select("token", F.col("signature").alias("query"), "size", F.col("group").alias("own"))
-    candidates = (
-        queries.join(columns, "token").where((F.col("own") < F.col("group")) & _near("size", "least", "most")).select("query", "size", "group", "piece").distinct()
-    )
-    candidates = scratch.keep(candidates, "candidates")
-
-    # the bound: a member can share no more with the query than the union of its group does
-    num, den = SIMILAR
-    unions = (
-        members.join(sets, "signature").groupBy("group", "piece").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
-    )
-    asked = candidates.join(sets.select(F.col("signature").alias("query"), "tokens"), "query")
-    open_groups = asked.join(unions, ["group", "piece"]).where(den * _overlap("tokens", "union") >= num * F.col("size")).select("query", "group", "piece")
-    opened = scratch.keep(open_groups, "opened").join(members, ["group", "piece"]).select(F.col("query").alias("a"), F.col("signature").alias("b"))
-    crossing = _linked(scratch.keep(opened, "pairs"), sets)
-    whole = scratch.keep(links.unionByName(crossing), "all-links")
+    unions = scratch.keep(matrix.join(members.select("signature", "piece"), "signature").select("token", "group", "piece").distinct(), "unions")
+    spans = members.groupBy("group", "piece").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+
+    # the bound: no member can share more rare shingles with a set than the union of its group does
+    asked = matrix.select("token", F.col("signature").alias("query"), F.col("size").alias("query_size"), F.col("group").alias("own"))
+    overlap = asked.join(unions, "token").where("own < group").groupBy("query", "query_size", "group", "piece").agg(F.count("*").alias("common"))
+    reached = overlap.join(spans, ["group", "piece"]).where(_could_reach(F.col("query_size"), F.col("least"), F.col("most"), F.col("common")))
+    opened = scratch.keep(reached.select("query", "group", "piece"), "opened").join(members, ["group", "piece"])
+    across = linked(opened.select(F.col("query").alias("a"), F.col("signature").alias("b")))
+    whole = within.unionByName(across)
 
     labels = scratch.keep(connected_components(whole, scratch), "labels")
     placed = rows.join(labels, rows["signature"] == labels["node"], "left").select("id", "size", F.coalesce("component", "signature").alias("label"))
