@@ -27,6 +27,9 @@ SHINGLE, SIMILAR = 5, (3, 4)
 #: Cells in which the frequency of shingles is estimated, and the count from which one is spread over tasks.
 CELLS, FREQUENT = 1 << 18, 1 << 14
 
+#: Sets that a shingle proposes as heads of groups, and heads that a set is compared with.
+HEADS = 8
+
 #: Members of a group that are opened together.
 OPENED = 64
 
@@ -191,12 +194,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         wanted = scratch.keep(named.join(nodes, "signature"), "wanted")
         return scratch.keep(_linked(pairs, scratch.keep(_sets_of(docs, copied_if_small(wanted), key, text), "sets")), "links")
 
-    # groups: each set joins the first one with which it shares the most rare shingles, if they are similar
-    heads = scratch.keep(shared.groupBy("token").agg(F.min(F.struct("signature", "size")).alias("head")).select("token", "head.signature", "head.size"), "heads")
-    heads = heads.select("token", F.col("signature").alias("head"), F.col("size").alias("head_size"))
-    votes = shared.join(heads, "token").where("head < signature").groupBy("signature", "size", "head", "head_size").agg(F.count("*").alias("votes"))
-    able = votes.where(F.col("votes") >= _least_shared(F.col("size"), F.col("head_size")))
-    chosen = able.groupBy("signature").agg(F.max(F.struct("votes", "head")).alias("most")).select(F.col("signature").alias("a"), F.col("most.head").alias("b"))
+    # groups: each set is compared with a few heads, drawn by hash from those that have its rare shingles
+    drawn = [F.min(F.struct(F.xxhash64(F.lit(k), "signature"), "signature", "size")) for k in range(HEADS)]
+    heads = shared.groupBy("token").agg(F.array_distinct(F.transform(F.array(*drawn), lambda x: F.struct(x["signature"], x["size"]))).alias("heads"))
+    heads = scratch.keep(heads, "heads").select("token", F.explode("heads").alias("h")).select("token", F.col("h.signature").alias("head"), F.col("h.size").alias("head_size"))
+    a, b = F.least("signature", "head").alias("a"), F.greatest("signature", "head").alias("b")
+    votes = shared.join(heads, "token").where("head <> signature").groupBy("signature", "size", "head", "head_size").agg(F.count("*").alias("votes"))
+    able = votes.where(_could_reach(F.col("size"), F.col("head_size"), F.col("head_size"), F.col("votes")))
+    best = able.groupBy("signature").agg(F.slice(F.sort_array(F.collect_list(F.struct("votes", "head")), asc=False), 1, HEADS).alias("best"))
+    chosen = best.select("signature", F.explode("best.head").alias("head")).select(a, b).distinct()
     within = linked(chosen)
     groups = scratch.keep(connected_components(within, scratch), "groups")
 
@@ -209,13 +215,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
     piece = F.pmod(F.xxhash64("signature"), F.ceil(F.col("members") / OPENED)).cast("long").alias("piece")
     members = scratch.keep(members.join(sizes, "group").select("signature", "size", "group", piece), "members")
-    unions = scratch.keep(matrix.join(members.select("signature", "piece"), "signature").select("token", "group", "piece").distinct(), "unions")
-    spans = members.groupBy("group", "piece").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    unions = scratch.keep(matrix.join(members.select("signature", "piece"), "signature"), "pieces")
+    spans = scratch.keep(members.groupBy("group", "piece").agg(F.min("size").alias("least"), F.max("size").alias("most")), "spans")
+    unions = scratch.keep(unions.select("token", "group", "piece").distinct().join(spans, ["group", "piece"]), "unions")
 
+    num, den = SIMILAR
     # the bound: no member can share more rare shingles with a set than the union of its group does
     asked = matrix.select("token", F.col("signature").alias("query"), F.col("size").alias("query_size"), F.col("group").alias("own"))
-    overlap = asked.join(unions, "token").where("own < group").groupBy("query", "query_size", "group", "piece").agg(F.count("*").alias("common"))
-    reached = overlap.join(spans, ["group", "piece"]).where(_could_reach(F.col("query_size"), F.col("least"), F.col("most"), F.col("common")))
+    alike = (num * F.col("least") <= den * F.col("query_size")) & (num * F.col("query_size") <= den * F.col("most"))
+    overlap = asked.join(unions, "token").where((F.col("own") < F.col("group")) & alike).groupBy("query", "query_size", "group", "piece", "least", "most")
+    reached = overlap.agg(F.count("*").alias("common")).where(_could_reach(F.col("query_size"), F.col("least"), F.col("most"), F.col("common")))
     opened = scratch.keep(reached.select("query", "group", "piece"), "opened").join(members, ["group", "piece"])
     across = linked(opened.select(F.col("query").alias("a"), F.col("signature").alias("b")))
     whole = within.unionByName(across)
