@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.constants import CHART_FAMILIES, FAMILIES, MIX_STATUSES, STATUSES
+from tillwatch.constants import CHART_FAMILIES, FAMILIES, MIX_STATUSES, ROLL_ROWS, STATUSES
 from tillwatch.functions.labels import minute_label
 from tillwatch.functions.timeparts import utc_date
 from tillwatch.operators import detect
@@ -103,9 +103,19 @@ LATEST_COLUMNS = [
 ]
 
 
+def latest_annotated(wide: DataFrame, m: DetectorModel, n: int) -> DataFrame:
+    """Each terminal's latest ``n`` minutes with verdict flags.
+
+    Only these minutes and the rows that their rolling frames reach back to are
+    scored.  A shorter series keeps all its rows, so its warm-up is the same.
+    """
+    reached = latest_per_series(wide, n + ROLL_ROWS - 1).drop("recency")
+    return latest_per_series(annotate(scored_series(enriched_series(reached), m), m), n).select(*LATEST_COLUMNS)
+
+
 def latest_rows(spark: SparkSession, data_dir: str, n: int = 120) -> DataFrame:
     """Each terminal's latest ``n`` annotated minutes, recency 1 being the latest."""
-    return latest_per_series(annotated_counts(spark, data_dir), n).select(*LATEST_COLUMNS)
+    return latest_annotated(pivot_status_counts(spark, data_dir), load_detector_model(spark, data_dir), n)
 
 
 def status_mix(wide: DataFrame, n: int = 20) -> DataFrame:
@@ -146,10 +156,7 @@ def monitoring_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the latest-minutes table (120 per terminal) and the status-mix table (latest 20)."""
     m = load_detector_model(spark, data_dir)
     wide = pivot_statuses(place_rows(read_status_counts(spark, data_dir)))
-    annotated = annotate(scored_series(enriched_series(wide), m), m)
-    latest = replace_table(
-        latest_per_series(annotated, 120).select(*LATEST_COLUMNS), table_dir(spark, data_dir, "monitor_latest")
-    )
+    latest = replace_table(latest_annotated(wide, m, 120), table_dir(spark, data_dir, "monitor_latest"))
     replace_table(status_mix(wide, 20), table_dir(spark, data_dir, "monitor_status_mix"))
     return latest
 

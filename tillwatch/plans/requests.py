@@ -233,13 +233,14 @@ def family_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags_from_documents(verdict_documents(spark, data_dir), ["request_id"])
 
 
-def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_scoring(spark: SparkSession, data_dir: str, m: DetectorModel | None = None) -> DataFrame:
     """Scores every logged request end to end and writes the verdict documents as JSON lines.
 
     Decodes bodies (once or twice encoded), quarantines unreadable requests,
-    validates the current model, and returns one document per valid request.
+    validates the current model unless given another (such as a newly trained
+    one), and returns one document per valid request.
     """
-    m = model(spark, data_dir)
+    m = m or model(spark, data_dir)
     parse_score_requests(spark, data_dir)
     valid = valid_records(
         spark.read.parquet(table_dir(spark, data_dir, "requests_decoded")).where(F.col("outcome") == "ok")

@@ -12,7 +12,7 @@ from tillwatch.operators import detect
 from tillwatch.operators import fit
 from tillwatch.plans.monitoring import series_features
 from tillwatch.plans.series import enriched_series, pivot_status_counts
-from tillwatch.sources.models import DetectorModel, load_detector_model, read_model_tables
+from tillwatch.sources.models import DetectorModel, current_model_rows, load_detector_model, model_from_rows, read_model_tables
 from tillwatch.sources.schemas import DETECTOR_FEATURES_SCHEMA, DETECTOR_MODELS_SCHEMA
 from tillwatch.sources.sinks import replace_table, table_exists
 from tillwatch.workspace import cut_lineage, table_dir
@@ -93,7 +93,7 @@ def detector_training(spark: SparkSession, data_dir: str, k: int | None = None)
 
     The feature layout (names and positions) is the current model's; ``k``
     defaults to its number of components.  The new version (one above the
-    greatest existing one) is appended to the workspace copies of the model
+    greatest given or stored one) is appended to the workspace copies of the model
     tables, which start as copies of the input model tables.  Returns the new
     version's feature rows.
     """
@@ -104,7 +104,7 @@ def detector_training(spark: SparkSession, data_dir: str, k: int | None = None)
     line = fit.fit_regression(wide).first()
     enriched = cut_lineage(enriched_series(wide))
     base = DetectorModel(
-        version=current.version + 1,
+        version=next_version(spark, data_dir, current.version),
         features=current.features,
         center=np.zeros(width),
         scale=np.ones(width),
@@ -131,6 +131,22 @@ def detector_training(spark: SparkSession, data_dir: str, k: int | None = None)
     return store_model(spark, data_dir, new, n)
 
 
+def next_version(spark: SparkSession, data_dir: str, current: int) -> int:
+    """One above the greatest model version, among the given and the trained ones."""
+    path = table_dir(spark, data_dir, "detector_models")
+    if not table_exists(spark, path):
+        return current + 1
+    stored = spark.read.schema(DETECTOR_MODELS_SCHEMA).parquet(path).agg(F.max("model_version")).first()[0]
+    return max(current, stored or 0) + 1
+
+
+def load_trained_model(spark: SparkSession, data_dir: str, version: int | None = None) -> DetectorModel:
+    """The latest (or given) version stored by ``detector_training``, validated; pass it to a scoring job to use it."""
+    features = spark.read.schema(DETECTOR_FEATURES_SCHEMA).parquet(table_dir(spark, data_dir, "detector_features"))
+    models = spark.read.schema(DETECTOR_MODELS_SCHEMA).parquet(table_dir(spark, data_dir, "detector_models"))
+    return model_from_rows(current_model_rows(features, models, version))
+
+
 def store_model(spark: SparkSession, data_dir: str, m: DetectorModel, training_rows: int) -> DataFrame:
     """Appends model ``m`` to the workspace model tables; returns its feature rows."""
     feat_path = table_dir(spark, data_dir, "detector_features")
@@ -153,8 +169,6 @@ def store_model(spark: SparkSession, data_dir: str, m: DetectorModel, training_r
 
 def load_detector_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's 87 validated feature rows; raises ``ModelError`` on an inconsistent model."""
-    from tillwatch.sources.models import current_model_rows
-
     features, models = read_model_tables(spark, data_dir)
     return current_model_rows(features, models)
 

@@ -34,12 +34,24 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests", SCORE_REQUESTS_SCHEMA)
 
 
+def parse_whole(text: Column) -> Column:
+    """The JSON value that is all of ``text``, as a variant; null when anything follows it.
+
+    The parser stops after the first value, so the text is parsed once inside an
+    array and once inside an object: whatever could end one of them early, or
+    add to it, breaks the other.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def decode_body(body: Column) -> Column:
     """The record as a variant: the body parsed, and parsed again if it held a JSON string."""
-    first = F.try_parse_json(body)
+    first = parse_whole(body)
     return F.when(
         F.schema_of_variant(first) == "STRING",
-        F.try_parse_json(F.variant_get(first, "$", "string")),
+        parse_whole(F.variant_get(first, "$", "string")),
     ).otherwise(first)
 
 
