@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.constants import ROLLING_COLUMNS, STATUSES
 from tillwatch.operators import fit
 from tillwatch.operators.rolling import rolling_statistics
-from tillwatch.plans import merge, series
+from tillwatch.plans import daily, merge, series
 from tillwatch.sources.requests import decode_requests, valid_records
 from tillwatch.streaming import jobs as streams
 
@@ -61,6 +61,26 @@ def test_late_merge_equals_full_build(spark, odd_dir):
     assert again.count() == want.count()
 
 
+def test_late_merge_with_an_earlier_cutoff_changes_nothing(spark, tiny_dir):
+    want = _sorted(series.enriched_series(series.pivot_status_counts(spark, tiny_dir)))
+    for cutoff in ("2025-04-01 00:00:00", "2025-03-20 00:00:00"):
+        got = _sorted(merge.late_count_merge(spark, tiny_dir, cutoff))
+        pd.testing.assert_frame_equal(got[want.columns], want, atol=1e-9)
+
+
+def test_running_an_older_day_keeps_newer_monitoring_rows(spark, odd_dir):
+    from tillwatch.workspace import table_dir
+
+    tables = []
+    for day in ("2025-04-06", "2025-03-20"):
+        daily.daily_monitoring_run(spark, odd_dir, day)
+        rows = spark.read.parquet(table_dir(spark, odd_dir, "monitor_latest")).toPandas()
+        tables.append(rows.sort_values(["series_id", "recency"], ignore_index=True))
+    newest = [t.groupby("series_id").bucket.max() for t in tables]
+    assert (newest[1][newest[0].index] == newest[0]).all()
+    assert tables[0].groupby("series_id").size().max() == 120
+
+
 def test_encoded_records_decode_to_the_same_values(spark, tiny_dir):
     enriched = series.enriched_series(series.pivot_status_counts(spark, tiny_dir))
     encoded = series.encode_records(enriched)

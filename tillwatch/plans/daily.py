@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.constants import ROLL_ROWS
 from tillwatch.functions.timeparts import utc_date, utc_minute_start
 from tillwatch.operators import detect
 from tillwatch.operators.rolling import rolling_statistics
@@ -20,18 +21,18 @@ from tillwatch.sources.status_counts import place_rows, read_status_counts, spli
 from tillwatch.streaming.jobs import minute_digests
 from tillwatch.workspace import cut_lineage, table_dir
 
-# Prior rows each terminal needs before a day: 14 for the rolling frame, 20 for the status mix.
-PRIOR_ROWS = 20
+# Latest rows per terminal in the monitoring table, and in the status mix.
+LATEST_ROWS, MIX_ROWS = 120, 20
 
 
 def daily_monitoring_run(spark: SparkSession, data_dir: str, day: str = "2025-03-20") -> DataFrame:
     """Builds, scores and publishes one UTC day of terminal minutes.
 
     Only rows of days up to ``day`` are read (the filter reaches the Parquet
-    scan).  Of the earlier days just each terminal's last 20 minutes are kept
-    (a per-task top-20 before any shuffle), enough for the 15-row frames and
-    the 20-row status mix; a terminal with fewer earlier rows keeps them all,
-    so warm-up is decided exactly.  Day partitions of the enriched series and
+    scan).  Of the earlier days just each terminal's last minutes are kept (a
+    per-task top-n before any shuffle), enough for the monitoring table and its
+    15-row frames; a terminal with fewer earlier rows keeps them all, so warm-up
+    is decided exactly.  Minutes published for later days stay.  Day partitions of the enriched series and
     verdict tables are replaced, the monitoring tables are refreshed, and the
     day's digests are added to the alert outbox once; a rerun is idempotent.
     """
@@ -41,25 +42,27 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, day: str = "2025-03
     split = split_status_counts(raw.where(F.col("day") == F.lit(d)))
     replace_partitions(split.rejected, table_dir(spark, data_dir, "status_counts_quarantine_daily"), ["day"])
     wide = pivot_statuses(place_rows(raw)).withColumn("_day", utc_date(F.col("bucket")))
-    prior = latest_per_series(wide.where(F.col("_day") < F.lit(d)), PRIOR_ROWS).drop("recency")
+    prior = latest_per_series(wide.where(F.col("_day") < F.lit(d)), LATEST_ROWS + ROLL_ROWS - 1).drop("recency")
     today = wide.where(F.col("_day") == F.lit(d))
     frame_rows = cut_lineage(prior.unionByName(today).drop("_day"))
-    enriched = rolling_statistics(frame_rows).where(utc_date(F.col("bucket")) == F.lit(d)).select(*ENRICHED_COLUMNS)
-    enriched = cut_lineage(enriched)
-    replace_partitions(enriched.withColumn("day", F.lit(d)), table_dir(spark, data_dir, "enriched_series"), ["day"])
-    scored = cut_lineage(scored_series(enriched, m))
+    enriched = cut_lineage(rolling_statistics(frame_rows).select(*ENRICHED_COLUMNS))
+    of_day = utc_date(F.col("bucket")) == F.lit(d)
+    replace_partitions(enriched.where(of_day).withColumn("day", F.lit(d)), table_dir(spark, data_dir, "enriched_series"), ["day"])
+    recent = cut_lineage(scored_series(enriched, m))
+    scored = recent.where(of_day)
     verdicts = verdicts_of(scored, m)
     verdict_path = table_dir(spark, data_dir, "series_verdicts")
     replace_partitions(verdicts.withColumn("day", F.lit(d)), verdict_path, ["day"])
 
     latest_path = table_dir(spark, data_dir, "monitor_latest")
-    annotated = annotate(scored, m)
+    annotated = latest_per_series(annotate(recent, m), LATEST_ROWS).drop("recency")
     if table_exists(spark, latest_path):
-        previous = spark.read.parquet(latest_path).where(utc_date(F.col("bucket")) < F.lit(d)).drop("recency")
-        annotated = previous.unionByName(annotated.select(*previous.columns))
-    latest = cut_lineage(latest_per_series(annotated, 120).select(*LATEST_COLUMNS))
+        previous = spark.read.parquet(latest_path).where(~of_day).drop("recency")
+        others = previous.join(annotated.select("series_id", "bucket"), ["series_id", "bucket"], "left_anti")
+        annotated = annotated.unionByName(others)
+    latest = cut_lineage(latest_per_series(annotated, LATEST_ROWS).select(*LATEST_COLUMNS))
     replace_table(latest, latest_path)
-    replace_table(status_mix(frame_rows, 20), table_dir(spark, data_dir, "monitor_status_mix"))
+    replace_table(status_mix(latest.drop("recency"), MIX_ROWS), table_dir(spark, data_dir, "monitor_status_mix"))
 
     flagged = scored.where(F.exists("fam_first", lambda p: p > 0)).withColumn("digest_minute", utc_minute_start(F.col("bucket")))
     day_digests = _series_digests(flagged, m)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.constants import STATUSES
+from tillwatch.constants import ROLL_ROWS, STATUSES
 from tillwatch.functions.timeparts import utc_date
 from tillwatch.operators.rolling import rolling_statistics
 from tillwatch.operators.series import latest_per_series, pivot_statuses
@@ -16,36 +16,24 @@ from tillwatch.sources.sinks import record_run, replace_partitions, replace_tabl
 from tillwatch.sources.status_counts import place_rows, read_status_counts, split_status_counts
 from tillwatch.workspace import cut_lineage, table_dir
 
-RAW_COLUMNS = ["series_id", "day", "time", "status", "count", "source", "received_at"]
 KEY = ["series_id", "bucket"]
 
 
-def with_copy_number(raw: DataFrame) -> DataFrame:
-    """Numbers identical rows 1, 2, ... so that each input row has an identity of its own."""
-    same = Window.partitionBy(*[F.col(c) for c in RAW_COLUMNS]).orderBy(F.lit(1))
-    return raw.withColumn("copy", F.row_number().over(same))
-
-
-def merge_late_rows(table: DataFrame, late_raw: DataFrame) -> DataFrame:
+def merge_late_rows(table: DataFrame, raw: DataFrame, late_raw: DataFrame) -> DataFrame:
     """Recomputed enriched rows for every terminal touched by ``late_raw`` (from its first late minute on).
 
-    For each touched terminal: the table's rows from its first late bucket on,
-    with the late counts added, plus the table's 14 rows before that bucket as
-    frame context (all of them when there are fewer, which keeps warm-up
+    The minutes from there on are counted again from all raw rows, so merging
+    the same rows twice changes nothing.  The table's 14 rows before them serve
+    as frame context (all of them when there are fewer, which keeps warm-up
     exact).  Other terminals and earlier minutes are untouched.
     """
-    late = pivot_statuses(place_rows(late_raw))
-    first = late.groupBy("series_id").agg(F.min("bucket").alias("_from"))
-    touched = table.join(first, "series_id")
-    region_old = touched.where(F.col("bucket") >= F.col("_from")).select("series_id", "bucket", "minute_of_day", *STATUSES)
-    before = touched.where(F.col("bucket") < F.col("_from")).select("series_id", "bucket", "minute_of_day", *STATUSES)
-    halo = latest_per_series(before, 14).drop("recency")
-    summed = region_old.alias("o").join(late.alias("n"), KEY, "full_outer").select(
-        *KEY,
-        F.coalesce(F.col("o.minute_of_day"), F.col("n.minute_of_day")).alias("minute_of_day"),
-        *[(F.coalesce(F.col(f"o.{s}"), F.lit(0)) + F.coalesce(F.col(f"n.{s}"), F.lit(0))).cast("long").alias(s) for s in STATUSES],
+    first = cut_lineage(place_rows(late_raw).groupBy("series_id").agg(F.min("bucket").alias("_from")))
+    counted = pivot_statuses(place_rows(raw).join(first, "series_id").where(F.col("bucket") >= F.col("_from")).drop("_from"))
+    columns = ["series_id", "bucket", "minute_of_day", *STATUSES]
+    halo = latest_per_series(table.join(first, "series_id").where(F.col("bucket") < F.col("_from")).select(*columns), ROLL_ROWS - 1).drop("recency")
+    recomputed = rolling_statistics(
+        halo.withColumn("_halo", F.lit(True)).unionByName(counted.select(*columns).withColumn("_halo", F.lit(False)))
     )
-    recomputed = rolling_statistics(halo.withColumn("_halo", F.lit(True)).unionByName(summed.withColumn("_halo", F.lit(False))))
     return recomputed.where(~F.col("_halo")).select(*ENRICHED_COLUMNS)
 
 
@@ -53,35 +41,27 @@ def late_count_merge(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-
     """Upserts status counts received after ``cutoff`` (UTC) into the enriched series table.
 
     On the first run the table is built from rows received up to the cutoff.
-    Each run merges the later rows not yet recorded in the merge ledger,
-    rewrites only the day partitions holding changed rows, and records the
-    merged rows (with a copy number for repeated rows) in the ledger, so
-    running the merge again changes nothing.
+    Each run counts the touched minutes again from the raw rows and rewrites
+    only the day partitions that hold them.  The result is that of a full build,
+    however often, with whatever cutoff, and after whatever stop it is run.
     """
-    c = _dt.datetime.fromisoformat(cutoff)
+    moment = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
     path = table_dir(spark, data_dir, "merged_series")
-    ledger_path = table_dir(spark, data_dir, "merged_series_ledger")
     raw = read_status_counts(spark, data_dir)
-    cut = F.lit(c).cast("timestamp")
+    cut = F.timestamp_seconds(F.lit(int(moment.timestamp())))
     if not table_exists(spark, path):
-        base_raw = raw.where(F.col("received_at") <= cut)
-        base = enriched_series(pivot_statuses(place_rows(base_raw)))
+        base = enriched_series(pivot_statuses(place_rows(raw.where(F.col("received_at") <= cut))))
         replace_table(base.withColumn("day", utc_date(F.col("bucket"))), path, ["day"])
-        replace_table(spark.createDataFrame([], with_copy_number(raw).schema), ledger_path)
-    late = with_copy_number(raw.where(F.col("received_at") > cut))
-    merged_before = spark.read.parquet(ledger_path)
-    identity = RAW_COLUMNS + ["copy"]
-    fresh = cut_lineage(late.join(merged_before, [late[c].eqNullSafe(merged_before[c]) for c in identity], "left_anti"))
-    if fresh.limit(1).count() == 0:
-        return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
-    split = split_status_counts(fresh.drop("copy"))
-    replace_table(split.rejected, table_dir(spark, data_dir, "merged_series_quarantine"))
-    table = spark.read.parquet(path).select(*ENRICHED_COLUMNS)
-    recomputed = cut_lineage(merge_late_rows(table, fresh.drop("copy")).withColumn("day", utc_date(F.col("bucket"))))
+    late = raw.where(F.col("received_at") > cut)
+    replace_table(split_status_counts(late).rejected, table_dir(spark, data_dir, "merged_series_quarantine"))
+    table = spark.read.parquet(path)
+    recomputed = cut_lineage(merge_late_rows(table.select(*ENRICHED_COLUMNS), raw, late).withColumn("day", utc_date(F.col("bucket"))))
+    counts = [*KEY, *STATUSES]
+    if recomputed.select(*counts).exceptAll(table.select(*counts)).isEmpty():  # merged before: leave the files alone
+        return table.select(*ENRICHED_COLUMNS)
     days = recomputed.select("day").distinct()
-    kept = spark.read.parquet(path).join(days, "day", "left_semi").join(recomputed.select(*KEY), KEY, "left_anti")
+    kept = table.join(days, "day", "left_semi").join(recomputed.select(*KEY), KEY, "left_anti")
     new_partitions = cut_lineage(kept.select(*ENRICHED_COLUMNS, "day").unionByName(recomputed.select(*ENRICHED_COLUMNS, "day")))
     replace_partitions(new_partitions, path, ["day"])
-    fresh.write.mode("append").parquet(ledger_path)
-    record_run(spark, data_dir, "late_count_merge", {"merged_rows": fresh.count(), "rewritten_rows": new_partitions.count()})
+    record_run(spark, data_dir, "late_count_merge", {"late_rows": late.count(), "rewritten_rows": new_partitions.count()})
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
