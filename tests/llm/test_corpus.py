@@ -123,6 +123,14 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert pages.main_text("<div>" * 5000 + "deep, indeed.") == "deep, indeed."
 
 
+def test_main_text_keeps_articles_and_headings_whose_class_or_id_names_a_surrounding():
+    long = "A long paragraph, with commas, that says a lot about the matter at hand."
+    assert pages.main_text(f'<div class="page has-sidebar"><div class="ad">Buy, now.</div><article><p>{long}</article></div>') == long
+    assert pages.main_text(f'<div class="site has-header"><p>{long}</div><div class="ad">Buy.</div>') == long
+    article = f'<article><h2 id="related-work">Related work</h2><p>{long}<section id="comments"><p class="notice">{long}</section></article>'
+    assert pages.main_text(article) == f"Related work\n\n{long}\n\n{long}"
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rnd = random.Random(2)  # two made-up languages of different syllables
     speak = lambda parts, n: " ".join("".join(rnd.choices(parts, k=2)) for _ in range(n))

@@ -4,7 +4,9 @@ Every text block hangs on a path of tags from the root.  Blocks of an article
 share few paths and hold long, punctuated text, while menus and boxes hang on
 others and hold little.  The length and punctuation of the text on each path
 are added up, shared between neighbouring paths, fused into one score, and the
-paths that reach a part of the best score are kept.
+paths that reach a part of the best score are kept.  A box whose class or id
+names a surrounding, such as a sidebar, is left out beside an article.  Elsewhere
+it counts for a tenth and by itself, unless it holds most of the text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,6 +34,9 @@ NEVER = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split()
 )
 
+#: The page itself, headings and paragraphs: their class and id describe what they say, not where they stand.
+WRITTEN = frozenset("html body h1 h2 h3 h4 h5 h6 p pre".split())
+
 #: Words in an element's class or id that name what surrounds an article.
 AROUND = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal "
@@ -47,64 +53,126 @@ DEEPEST = 512
 #: A path is content if its smoothed score reaches this part of the page's best.
 PART_OF_BEST = 0.3
 
+#: What counts of the score of a box that is named as a surrounding.
+NAMED_SHARE = 0.1
+
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟।]")
 _NAME = re.compile(r"[a-z]+")
 
 
+@dataclass(slots=True)
+class _Element:
+    """An open or closed element: what it is, and what it holds."""
+
+    tag: str
+    parent: _Element | None
+    never: bool = False
+    in_landmark: bool = False
+    named: bool = False
+    chars: int = 0
+    landmark: bool = False
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, text) of each block outside the elements that surround articles."""
+    """Collects (path, text, element) of each block outside the elements that are never part of an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[str, ...], str]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.found: list[tuple[tuple[str, ...], str, _Element]] = []
+        self.root = _Element("", None)
+        self.open: list[_Element] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append((tuple(tag for tag, _ in self.open if tag in BLOCKS), text))
+            inside = self.open[-1] if self.open else self.root
+            inside.chars += len(text)
+            self.found.append((tuple(e.tag for e in self.open if e.tag in BLOCKS), text, inside))
         self.text = []
 
     def shut(self, at: int) -> None:
-        if any(tag in BLOCKS for tag, _ in self.open[at:]):
+        if any(e.tag in BLOCKS for e in self.open[at:]):
             self.flush()
+        for e in reversed(self.open[at:]):
+            e.parent.chars += e.chars
+            e.parent.landmark |= e.landmark or (e.tag in LANDMARKS and not e.named and e.chars > 0)
         del self.open[at:]
 
+    def close(self) -> None:
+        super().close()
+        self.flush()
+        self.shut(0)
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.flush()
             ended = ENDS.get(tag, set()) | {"p"}
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in ended:
+                if self.open[at].tag in ended:
                     self.shut(at)
                     break
-                if self.open[at][0] in BLOCKS:
+                if self.open[at].tag in BLOCKS:
                     break
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID or len(self.open) >= DEEPEST:
             return
-        outside = self.open[-1][1] if self.open else False
-        inside_article = any(name in LANDMARKS for name, _ in self.open)
-        names = {n for key, value in attrs if key in ("class", "id") and value for n in _NAME.findall(value.lower())}
-        away = outside or tag in NEVER or (tag not in LANDMARKS | {"html", "body"} or "comment" in names) and bool(names & AROUND)
-        self.open.append((tag, away or (not inside_article and (tag == "header" or "header" in names and tag not in ("html", "body")))))
+        parent = self.open[-1] if self.open else self.root
+        element = _Element(tag, parent, parent.never or tag in NEVER, parent.in_landmark or tag in LANDMARKS)
+        if tag in BLOCKS and tag not in WRITTEN:
+            element.named = _is_named(tag, dict(attrs), parent.in_landmark)
+        self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 self.shut(at)
                 return
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and self.open[-1].never):
             self.text.append(data)
 
 
+def _is_named(tag: str, attrs: dict[str, str | None], in_landmark: bool) -> bool:
+    """Whether an element's tag, class or id says that it stands around an article; a section's id repeats its heading."""
+    kinds = set(_NAME.findall((attrs.get("class") or "").lower()))
+    names = kinds if tag == "section" or "section" in kinds else kinds.union(_NAME.findall((attrs.get("id") or "").lower()))
+    if tag in LANDMARKS:
+        return "comment" in names
+    return bool(names & AROUND) or (not in_landmark and (tag == "header" or "header" in names))
+
+
+def _box(element: _Element | None, most: float) -> tuple[_Element | None, bool]:
+    """The outermost element around a block that is named as a surrounding, and whether it stands beside an article.
+
+    An element that holds an article is none, nor is one with over ``most`` characters unless it stands beside an article.
+    """
+    box, large, beside = None, None, False
+    while element is not None:
+        if element.landmark:
+            beside = bool(box or large)
+            break
+        if element.named:
+            box, large = (element, large) if element.chars <= most else (box, element)
+        element = element.parent
+    return box, beside
+
+
+def _ratios(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+    """The mean length of the blocks on each path, times one more than their mean number of punctuation marks."""
+    nodes, chars, marks = defaultdict(int), defaultdict(int), defaultdict(int)
+    for path, text in blocks:
+        nodes[path] += 1
+        chars[path] += len(text)
+        marks[path] += len(_PUNCTUATION.findall(text))
+    return {path: chars[path] / n * (1 + marks[path] / n) for path, n in nodes.items()}
+
+
 def _shares(path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], float]]:
     """The elements around a path, and the share of its score that it gives to and takes from each.
 
@@ -122,20 +190,22 @@ def main_text(html: str | None) -> str:
     page = _Blocks()
     page.feed(html)
     page.close()
-    page.flush()
-    nodes, chars, marks = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in page.found:
-        nodes[path] += 1
-        chars[path] += len(text)
-        marks[path] += len(_PUNCTUATION.findall(text))
-    ratio = {path: chars[path] / n * (1 + marks[path] / n) for path, n in nodes.items()}
+    boxes: dict[int, list[tuple[tuple[str, ...], str]]] = defaultdict(list)
+    blocks = []
+    for path, text, element in page.found:
+        box, beside = _box(element, page.root.chars / 2)
+        if not beside:
+            blocks.append((path, text, id(box) if box else None))
+            boxes[blocks[-1][2]].append((path, text))
+    ratio = _ratios(boxes.pop(None, []))
     around: dict[tuple[str, ...], float] = defaultdict(float)
     for path, r in ratio.items():
         for element, share in _shares(path):
             around[element] = max(around[element], r * share)
     smooth = {path: max(around[element] * share for element, share in _shares(path)) for path in ratio}
-    least = PART_OF_BEST * max(smooth.values(), default=0)
-    return "\n\n".join(text for path, text in page.found if smooth[path] >= least)
+    named = {box: NAMED_SHARE * max(_ratios(held).values()) for box, held in boxes.items()}
+    least = PART_OF_BEST * max([*smooth.values(), *named.values()], default=0)
+    return "\n\n".join(text for path, text, box in blocks if (smooth[path] if box is None else named[box]) >= least)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
