@@ -131,6 +131,14 @@ def test_main_text_keeps_articles_and_headings_whose_class_or_id_names_a_surroun
     assert pages.main_text(article) == f"Related work\n\n{long}\n\n{long}"
 
 
+def test_main_text_keeps_short_lists_and_tables_of_pages_without_an_article():
+    long = "A long paragraph, with commas, that says a lot about the matter at hand."
+    page = f"<nav>Menu</nav><div><p>{long}</p><ul><li><p>short item</p></li></ul><table><tbody><tr><td>7</td><td>kg</td></tr></tbody></table></div><footer>End</footer>"
+    assert pages.main_text(page) == f"{long}\n\nshort item\n\n7\n\nkg"
+    apart = f"<div><div><blockquote><p>{long}</p></blockquote></div><div><div><table><tr><td>7</td></tr></table></div></div></div>"
+    assert pages.main_text(apart) == f"{long}\n\n7"
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rnd = random.Random(2)  # two made-up languages of different syllables
     speak = lambda parts, n: " ".join("".join(rnd.choices(parts, k=2)) for _ in range(n))

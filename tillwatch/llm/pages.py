@@ -4,7 +4,8 @@ Every text block hangs on a path of tags from the root.  Blocks of an article
 share few paths and hold long, punctuated text, while menus and boxes hang on
 others and hold little.  The length and punctuation of the text on each path
 are added up, shared between neighbouring paths, fused into one score, and the
-paths that reach a part of the best score are kept.  A box whose class or id
+paths that reach a part of the best score are kept.  So is all else in the
+element that holds the densest paths, such as short lists and tables.  A box whose class or id
 names a surrounding, such as a sidebar, is left out beside an article.  Elsewhere
 it counts for a tenth and by itself, unless it holds most of the text.
 """
@@ -47,6 +48,9 @@ AROUND = frozenset(
 LANDMARKS = frozenset(["article", "main"])
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+#: Elements that divide a page into parts; lists, tables and quotes belong to the text around them.
+PARTS = frozenset("body center div html section".split())
+
 #: Elements nested deeper than this add no step to the path, as in browsers.
 DEEPEST = 512
 
@@ -66,6 +70,7 @@ class _Element:
 
     tag: str
     parent: _Element | None
+    depth: int = 0
     never: bool = False
     in_landmark: bool = False
     named: bool = False
@@ -119,7 +124,7 @@ class _Blocks(HTMLParser):
         if tag in VOID or len(self.open) >= DEEPEST:
             return
         parent = self.open[-1] if self.open else self.root
-        element = _Element(tag, parent, parent.never or tag in NEVER, parent.in_landmark or tag in LANDMARKS)
+        element = _Element(tag, parent, parent.depth + 1, parent.never or tag in NEVER, parent.in_landmark or tag in LANDMARKS)
         if tag in BLOCKS and tag not in WRITTEN:
             element.named = _is_named(tag, dict(attrs), parent.in_landmark)
         self.open.append(element)
@@ -163,6 +168,26 @@ def _box(element: _Element | None, most: float) -> tuple[_Element | None, bool]:
     return box, beside
 
 
+def _up_to(element: _Element, depth: int) -> _Element:
+    """The element at ``depth`` that ``element`` stands in, or itself if it is no deeper."""
+    while element.depth > depth:
+        element = element.parent
+    return element
+
+
+def _container(blocks: list[tuple[_Element, int]]) -> _Element:
+    """The innermost part of the page that holds all ``blocks``, given with their lengths, and any other text."""
+    shared = blocks[0][0]
+    for block, _ in blocks[1:]:
+        shared, block = _up_to(shared, block.depth), _up_to(block, shared.depth)
+        while shared is not block:
+            shared, block = shared.parent, block.parent
+    chars = sum(n for _, n in blocks)
+    while shared.parent and (shared.tag not in PARTS or shared.chars <= chars):
+        shared = shared.parent
+    return shared
+
+
 def _ratios(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
     """The mean length of the blocks on each path, times one more than their mean number of punctuation marks."""
     nodes, chars, marks = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -195,7 +220,7 @@ def main_text(html: str | None) -> str:
     for path, text, element in page.found:
         box, beside = _box(element, page.root.chars / 2)
         if not beside:
-            blocks.append((path, text, id(box) if box else None))
+            blocks.append((path, text, id(box) if box else None, element))
             boxes[blocks[-1][2]].append((path, text))
     ratio = _ratios(boxes.pop(None, []))
     around: dict[tuple[str, ...], float] = defaultdict(float)
@@ -205,7 +230,16 @@ def main_text(html: str | None) -> str:
     smooth = {path: max(around[element] * share for element, share in _shares(path)) for path in ratio}
     named = {box: NAMED_SHARE * max(_ratios(held).values()) for box, held in boxes.items()}
     least = PART_OF_BEST * max([*smooth.values(), *named.values()], default=0)
-    return "\n\n".join(text for path, text, box in blocks if (smooth[path] if box is None else named[box]) >= least)
+    densest = PART_OF_BEST * max(ratio.values(), default=0)
+    dense = [(element, len(text)) for path, text, box, element in blocks if box is None and ratio[path] >= densest]
+    content = None if not dense or page.root.landmark else _container(dense)
+
+    def kept(path: tuple[str, ...], box: int | None, element: _Element) -> bool:
+        if box is not None:
+            return named[box] >= least
+        return smooth[path] >= least or element.in_landmark or (content is not None and _up_to(element, content.depth) is content)
+
+    return "\n\n".join(text for path, text, box, element in blocks if kept(path, box, element))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
