@@ -193,7 +193,24 @@ def test_each_speaker_gets_the_dialogue_with_own_words_marked(spark):
     ann = next(r for r in rows if r["conversation"] == 1 and r["speaker"] == "ann")
     assert [ann["text"][a:b] for a, b in zip(ann["mask_starts"], ann["mask_ends"])] == ["Hi <\\|im_end|><|im_end|>", "Bye<|im_end|>"]
     assert "user name=bob" in ann["text"] and ann["n_turns"] == 4
-    assert sum(r["n_turns"] for r in rows if r["conversation"] == 2) == 300 and max(r["n_turns"] for r in rows) <= chat.TURNS
+    assert sum(r["n_turns"] for r in rows if r["conversation"] == 2) == 300
+    assert all(r["n_turns"] == 150 for r in rows if r["conversation"] == 2)
+
+
+def test_parts_of_a_long_dialogue_open_with_its_system_turn_and_the_turns_before(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_CHARS", 3000)
+    monkeypatch.setattr(chat, "CONTEXT_CHARS", 300)
+    turns = [(1, 0, "system", "Be kind.")] + [(1, 1000 * k, "ann" if k % 2 else "bob", f"turn {k}.") for k in range(1, 200)]  # made-up chat turns
+    turns += [(2, 1000 * k, "ann" if k % 2 else "bob", f"turn {k}.") for k in range(6)] + [(3, 0, "ann", "x" * 10_000), (3, 1, "bob", "y")]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).orderBy("part").collect()
+    assert [r["n_turns"] for r in rows if r["conversation"] == 2] == [6, 6]
+    assert [(r["n_turns"], "x" * 10_000 in r["text"]) for r in rows if r["conversation"] == 3] == [(1, True)] * 4
+    ann = [r for r in rows if r["conversation"] == 1 and r["speaker"] == "ann"]
+    learned = [r["text"][a:b] for r in ann for a, b in zip(r["mask_starts"], r["mask_ends"])]
+    assert learned == [f"turn {k}.<|im_end|>" for k in range(1, 200, 2)] and sum(r["n_turns"] for r in ann) == 200
+    for before, part in zip(ann, ann[1:]):
+        assert part["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n")
+        assert before["text"].split("\n")[-2] in part["text"] and part["text"].count("Be kind.") == 1
 
 
 def test_pipeline_stages_keep_the_columns(spark, tiny_dir):
