@@ -68,6 +68,21 @@ def test_late_merge_with_an_earlier_cutoff_changes_nothing(spark, tiny_dir):
         pd.testing.assert_frame_equal(got[want.columns], want, atol=1e-9)
 
 
+def test_late_merge_takes_in_new_rows_received_before_a_later_cutoff(spark, tiny_dir, tmp_path):
+    raw = pq.read_table(os.path.join(tiny_dir, "status_counts.parquet")).sort_by("received_at")
+    table = tmp_path / "status_counts.parquet"
+    table.mkdir()
+    half = raw.num_rows // 2
+    pq.write_table(raw.slice(0, half), table / "part-0.parquet")
+    merge.late_count_merge(spark, str(tmp_path), "2025-03-20 00:00:00")
+    pq.write_table(raw.slice(half), table / "part-1.parquet")
+    pq.write_table(raw.slice(half, 5), table / "part-2.parquet")  # repeated rows count again
+    for _ in range(2):
+        got = _sorted(merge.late_count_merge(spark, str(tmp_path), "2030-01-01 00:00:00"))
+        want = _sorted(series.enriched_series(series.pivot_status_counts(spark, str(tmp_path))))
+        pd.testing.assert_frame_equal(got[want.columns], want, atol=1e-9)
+
+
 def test_running_an_older_day_keeps_newer_monitoring_rows(spark, odd_dir):
     from tillwatch.workspace import table_dir
 

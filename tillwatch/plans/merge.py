@@ -38,30 +38,34 @@ def merge_late_rows(table: DataFrame, raw: DataFrame, late_raw: DataFrame) -> Da
 
 
 def late_count_merge(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01 00:00:00") -> DataFrame:
-    """Upserts status counts received after ``cutoff`` (UTC) into the enriched series table.
+    """Upserts status counts that the enriched series table does not hold yet.
 
-    On the first run the table is built from rows received up to the cutoff.
-    Each run counts the touched minutes again from the raw rows and rewrites
-    only the day partitions that hold them.  The result is that of a full build,
-    however often, with whatever cutoff, and after whatever stop it is run.
+    On the first run the table is built from rows received up to ``cutoff`` (UTC).
+    The rows in the table are recorded, copies included, and every other row of
+    the input is late, whenever it was received.  Each run counts the touched
+    minutes again from the raw rows and rewrites only the day partitions that
+    hold them.  The result is that of a full build, however often, with whatever
+    cutoff, and after whatever stop it is run, also when the input has grown.
     """
     moment = _dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc)
-    path = table_dir(spark, data_dir, "merged_series")
+    path, merged_path = table_dir(spark, data_dir, "merged_series"), table_dir(spark, data_dir, "merged_series_rows")
     raw = read_status_counts(spark, data_dir)
-    cut = F.timestamp_seconds(F.lit(int(moment.timestamp())))
     if not table_exists(spark, path):
-        base = enriched_series(pivot_statuses(place_rows(raw.where(F.col("received_at") <= cut))))
+        early = raw.where(F.col("received_at") <= F.timestamp_seconds(F.lit(int(moment.timestamp()))))
+        base = enriched_series(pivot_statuses(place_rows(early)))
         replace_table(base.withColumn("day", utc_date(F.col("bucket"))), path, ["day"])
-    late = raw.where(F.col("received_at") > cut)
-    replace_table(split_status_counts(late).rejected, table_dir(spark, data_dir, "merged_series_quarantine"))
+        replace_table(early, merged_path)
+    merged = spark.read.schema(raw.schema).parquet(merged_path) if table_exists(spark, merged_path) else raw.limit(0)
+    late = cut_lineage(raw.exceptAll(merged))
+    replace_table(split_status_counts(raw).rejected, table_dir(spark, data_dir, "merged_series_quarantine"))
     table = spark.read.parquet(path)
-    recomputed = cut_lineage(merge_late_rows(table.select(*ENRICHED_COLUMNS), raw, late).withColumn("day", utc_date(F.col("bucket"))))
-    counts = [*KEY, *STATUSES]
-    if recomputed.select(*counts).exceptAll(table.select(*counts)).isEmpty():  # merged before: leave the files alone
+    if late.isEmpty():
         return table.select(*ENRICHED_COLUMNS)
+    recomputed = cut_lineage(merge_late_rows(table.select(*ENRICHED_COLUMNS), raw, late).withColumn("day", utc_date(F.col("bucket"))))
     days = recomputed.select("day").distinct()
     kept = table.join(days, "day", "left_semi").join(recomputed.select(*KEY), KEY, "left_anti")
     new_partitions = cut_lineage(kept.select(*ENRICHED_COLUMNS, "day").unionByName(recomputed.select(*ENRICHED_COLUMNS, "day")))
     replace_partitions(new_partitions, path, ["day"])
+    late.write.mode("append").parquet(merged_path)  # after the table: rows of a stopped run are late again
     record_run(spark, data_dir, "late_count_merge", {"late_rows": late.count(), "rewritten_rows": new_partitions.count()})
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
