@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -150,3 +151,12 @@ def test_documents_round_trip_flags(spark, tiny_dir):
     parsed = json.loads(first)
     assert set(parsed) == {"info_dict", "anomalies_dataframe"}
     assert len(parsed["info_dict"]) == 9 and len(parsed["anomalies_dataframe"]) == 87
+
+
+def test_digests_count_requests_that_come_after_their_minute_was_sent(spark, tmp_path):
+    schema = "digest_minute timestamp, message string, anomaly_types string, requests long"
+    minute, path = dt.datetime(2025, 3, 6, 19, 53), str(tmp_path / "outbox")
+    for row in [(minute, "m", "denied", 1), (minute, "m", "denied,failed", 2)]:
+        got = R.append_outbox(spark, path, spark.createDataFrame([row], schema))
+        assert [tuple(r) for r in got.collect()] == [row]
+    assert [r["requests"] for r in spark.read.parquet(path).collect()] == [1]

@@ -12,7 +12,7 @@ from tillwatch.operators import features as feat
 from tillwatch.sources.models import DetectorModel, load_detector_model
 from tillwatch.sources.requests import decode_requests, read_score_requests, rejected_requests, valid_records
 from tillwatch.sources.sinks import record_run, replace_table
-from tillwatch.workspace import table_dir
+from tillwatch.workspace import cut_lineage, table_dir
 
 INFO_DICT_TYPE = "map<string,struct<anomaly:boolean,value:double,pct:double>>"
 
@@ -280,8 +280,9 @@ def digests(flagged: DataFrame, m: DetectorModel) -> DataFrame:
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning per UTC minute of arrival with anomalous requests; appended to the alert outbox.
 
-    The outbox keeps one row per minute: minutes already in it are not added
-    again, so a rerun adds no duplicates.
+    The outbox logs what was sent, one row per minute: minutes already in it are
+    not added again, so a rerun adds no duplicates.  The returned digests count
+    all requests, also those that came after their minute was sent.
     """
     df, m = scored_requests(spark, data_dir, outputs=("fam_first",))
     flagged = df.where(F.exists("fam_first", lambda p: p > 0)).withColumn(
@@ -291,15 +292,16 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_outbox(spark: SparkSession, path: str, digests_df: DataFrame) -> DataFrame:
-    """Appends digests whose minute is not yet in the outbox; returns this batch's digests."""
+    """Appends digests whose minute is not yet in the outbox; returns the given digests, computed once."""
     from tillwatch.sources.sinks import table_exists
 
-    new = digests_df
+    fresh = cut_lineage(digests_df)
+    new = fresh
     if table_exists(spark, path):
         seen = spark.read.parquet(path).select("digest_minute")
-        new = digests_df.join(seen, "digest_minute", "left_anti")
+        new = fresh.join(seen, "digest_minute", "left_anti")
     new.write.mode("append").parquet(path)
-    return spark.read.parquet(path).join(digests_df.select("digest_minute"), "digest_minute", "left_semi")
+    return fresh
 
 
 def rule_fire_summary(spark: SparkSession, data_dir: str) -> DataFrame:
