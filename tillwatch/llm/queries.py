@@ -6,16 +6,21 @@ Each function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import bpe, chat, embeddings, jaccard, language, mixing, pages, sharding, toxicity
+from tillwatch.llm import bpe, chat, clusters, embeddings, jaccard, language, mixing, pages, quality, sharding, toxicity
+from tillwatch.llm.scratch import Scratch
 
 #: Times that the smallest source may be read while the largest is read once.
 REPEATS = 2.0
 
+#: Quality score from which a document is worth keeping.
+GOOD = 0.3
+
 #: File of token ranks in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -50,11 +55,23 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.grade_toxicity(docs, model, keep=["doc_id"])
 
 
+def _documents_with_held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents with ``held_out``: a fifth of them, by id, that no model learns from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return _table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score, and 1 for those to keep; a fifth of the documents, by id, is held out from learning."""
+    docs = _documents_with_held_out(spark, sf_dir)
+    trees = quality.learn_quality(docs.where(~F.col("held_out")), _table(spark, sf_dir, "labels"))
+    scored = quality.score_quality(docs, trees, keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's predicted language; a fifth of the documents, by id, is held out from learning."""
-    docs = _table(spark, sf_dir, "documents").withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    )
+    docs = _documents_with_held_out(spark, sf_dir)
     model = language.fit_language_model(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
     return language.predict_language(docs, model, keep=["doc_id", "held_out"])
 
@@ -83,6 +100,19 @@ def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete vector's cluster and distance, with the inertia of the cluster and of all, and a digest of the centroid."""
+    found = clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+    assigned = Scratch(spark).keep(found.assigned, "assigned")
+    digests = [(k, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for k, c in enumerate(found.centroids)]
+    inertias = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    told = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(inertias, "cluster")
+    told = told.crossJoin(F.broadcast(assigned.agg(F.sum("distance").alias("inertia"))))  # one row
+    return assigned.join(F.broadcast(told), "cluster").select(  # one row for each cluster
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens: how many, and digests of their ids and of the text decoded from them."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))

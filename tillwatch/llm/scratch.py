@@ -29,6 +29,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
         self.tables = 0
+        self.replaced: dict[str, str] = {}
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Writes ``df`` as a table of its own and returns the stored table."""
@@ -36,3 +37,16 @@ class Scratch:
         path = f"{self.root}/{self.tables:03d}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``keep``, and then removes the table that this method wrote under the name before.
+
+        Loops whose every step reads only the last table hold two at a time this way.
+        """
+        table = self.keep(df, name)
+        before = self.replaced.get(name)
+        self.replaced[name] = f"{self.root}/{self.tables:03d}-{name}"
+        if before:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return table
