@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.constants import ROLL_ROWS
-from tillwatch.functions.timeparts import utc_date, utc_minute_start
+from tillwatch.functions.timeparts import utc_date
 from tillwatch.operators import detect
 from tillwatch.operators.rolling import rolling_statistics
 from tillwatch.operators.series import latest_per_series, pivot_statuses
 from tillwatch.plans.monitoring import LATEST_COLUMNS, VERDICT_COLUMNS, annotate, scored_series, status_mix, verdicts_of
-from tillwatch.plans.requests import append_outbox, scored_requests
+from tillwatch.plans.incidents import terminal_warnings
+from tillwatch.plans.requests import scored_requests
 from tillwatch.plans.series import ENRICHED_COLUMNS
 from tillwatch.sources.models import load_detector_model
-from tillwatch.sources.sinks import replace_partitions, replace_table, table_exists
+from tillwatch.sources.sinks import append_outbox, replace_day, replace_table, table_exists
 from tillwatch.sources.status_counts import place_rows, read_status_counts, split_status_counts
-from tillwatch.streaming.jobs import minute_digests
 from tillwatch.workspace import cut_lineage, table_dir
 
 # Latest rows per terminal in the monitoring table, and in the status mix.
@@ -40,19 +40,19 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, day: str = "2025-03
     m = load_detector_model(spark, data_dir)
     raw = read_status_counts(spark, data_dir).where(F.col("day") <= F.lit(d))
     split = split_status_counts(raw.where(F.col("day") == F.lit(d)))
-    replace_partitions(split.rejected, table_dir(spark, data_dir, "status_counts_quarantine_daily"), ["day"])
+    replace_day(split.rejected, table_dir(spark, data_dir, "status_counts_quarantine_daily"), d)
     wide = pivot_statuses(place_rows(raw)).withColumn("_day", utc_date(F.col("bucket")))
     prior = latest_per_series(wide.where(F.col("_day") < F.lit(d)), LATEST_ROWS + ROLL_ROWS - 1).drop("recency")
     today = wide.where(F.col("_day") == F.lit(d))
     frame_rows = cut_lineage(prior.unionByName(today).drop("_day"))
     enriched = cut_lineage(rolling_statistics(frame_rows).select(*ENRICHED_COLUMNS))
     of_day = utc_date(F.col("bucket")) == F.lit(d)
-    replace_partitions(enriched.where(of_day).withColumn("day", F.lit(d)), table_dir(spark, data_dir, "enriched_series"), ["day"])
+    replace_day(enriched.where(of_day), table_dir(spark, data_dir, "enriched_series"), d)
     recent = cut_lineage(scored_series(enriched, m))
     scored = recent.where(of_day)
     verdicts = verdicts_of(scored, m)
     verdict_path = table_dir(spark, data_dir, "series_verdicts")
-    replace_partitions(verdicts.withColumn("day", F.lit(d)), verdict_path, ["day"])
+    replace_day(verdicts, verdict_path, d)
 
     latest_path = table_dir(spark, data_dir, "monitor_latest")
     annotated = latest_per_series(annotate(recent, m), LATEST_ROWS).drop("recency")
@@ -64,29 +64,8 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, day: str = "2025-03
     replace_table(latest, latest_path)
     replace_table(status_mix(latest.drop("recency"), MIX_ROWS), table_dir(spark, data_dir, "monitor_status_mix"))
 
-    flagged = scored.where(F.exists("fam_first", lambda p: p > 0)).withColumn("digest_minute", utc_minute_start(F.col("bucket")))
-    day_digests = _series_digests(flagged, m)
-    append_outbox(spark, table_dir(spark, data_dir, "series_outbox_daily"), day_digests)
-    return spark.read.parquet(verdict_path).where(F.col("day") == F.lit(d)).select(*VERDICT_COLUMNS)
-
-
-def _series_digests(flagged: DataFrame, m) -> DataFrame:
-    """One digest per minute with anomalous terminals, families ordered by first flagged position."""
-    from tillwatch.constants import ALERT_MESSAGE
-
-    fams = list(detect.model_families(m))
-    per_min = flagged.groupBy("digest_minute").agg(
-        *[F.min(F.when(F.col("fam_first")[i] > 0, F.col("fam_first")[i])).alias(f"p_{f}") for i, f in enumerate(fams)],
-        F.count(F.lit(1)).alias("requests"),
-    )
-    entries = F.array(*[F.struct(F.col(f"p_{f}").alias("p"), F.lit(f).alias("f")) for f in fams])
-    ordered = F.transform(F.array_sort(F.filter(entries, lambda e: e["p"].isNotNull())), lambda e: e["f"])
-    return per_min.select(
-        "digest_minute",
-        F.lit(ALERT_MESSAGE).alias("message"),
-        F.array_join(ordered, ",").alias("anomaly_types"),
-        F.col("requests").cast("long").alias("requests"),
-    )
+    append_outbox(spark, table_dir(spark, data_dir, "series_outbox_daily"), terminal_warnings(scored, m))
+    return spark.read.schema(verdicts.schema).parquet(f"{verdict_path}/day={day}")
 
 
 HISTORY_COLUMNS = ["request_id", "family", "series_id", "bucket", "anomaly", "value", "pct", "flagged"]
@@ -113,4 +92,4 @@ def append_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = df.select(*detect.family_rows(["request_id", "series_id", "bucket"], m))
     path = table_dir(spark, data_dir, "request_verdict_history")
     append_history(batch, path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return spark.read.schema(batch.select(*HISTORY_COLUMNS).schema).parquet(path)

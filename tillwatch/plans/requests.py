@@ -9,9 +9,10 @@ from tillwatch.constants import ALERT_MESSAGE, APPROVED_EPSILON, CHART_FAMILIES,
 from tillwatch.functions.timeparts import utc_date, utc_minute_start
 from tillwatch.operators import detect
 from tillwatch.operators import features as feat
+from tillwatch.operators.incidents import warnings
 from tillwatch.sources.models import DetectorModel, load_detector_model
 from tillwatch.sources.requests import decode_requests, read_score_requests, rejected_requests, valid_records
-from tillwatch.sources.sinks import record_run, replace_table
+from tillwatch.sources.sinks import append_outbox, record_run, replace_table
 from tillwatch.workspace import cut_lineage, table_dir
 
 INFO_DICT_TYPE = "map<string,struct<anomaly:boolean,value:double,pct:double>>"
@@ -241,10 +242,7 @@ def request_scoring(spark: SparkSession, data_dir: str, m: DetectorModel | None
     one), and returns one document per valid request.
     """
     m = m or model(spark, data_dir)
-    parse_score_requests(spark, data_dir)
-    valid = valid_records(
-        spark.read.parquet(table_dir(spark, data_dir, "requests_decoded")).where(F.col("outcome") == "ok")
-    )
+    valid = parse_score_requests(spark, data_dir)
     scored = detect.with_scores(with_features(valid, m), m)
     out = documents(scored, m).withColumn("anomaly_types", detect.anomaly_types(m)).select(
         "request_id", "series_id", "bucket", "info_dict", "anomalies_dataframe", "anomaly_types", "document"
@@ -255,28 +253,6 @@ def request_scoring(spark: SparkSession, data_dir: str, m: DetectorModel | None
     return table
 
 
-def digests(flagged: DataFrame, m: DetectorModel) -> DataFrame:
-    """One digest per ``digest_minute``: distinct anomalous families ordered by first flagged position.
-
-    ``flagged`` holds one row per anomalous request with the scorer's
-    ``fam_first`` array.  Per minute only one minimum per family and a count
-    are kept (combined map-side), so no minute's requests are gathered in one place.
-    """
-    fams = list(detect.model_families(m))
-    per_min = flagged.groupBy("digest_minute").agg(
-        *[F.min(F.when(F.col("fam_first")[i] > 0, F.col("fam_first")[i])).alias(f"p_{f}") for i, f in enumerate(fams)],
-        F.count(F.lit(1)).alias("requests"),
-    )
-    entries = F.array(*[F.struct(F.col(f"p_{f}").alias("p"), F.lit(f).alias("f")) for f in fams])
-    ordered = F.transform(F.array_sort(F.filter(entries, lambda e: e["p"].isNotNull())), lambda e: e["f"])
-    return per_min.select(
-        "digest_minute",
-        F.lit(ALERT_MESSAGE).alias("message"),
-        F.array_join(ordered, ",").alias("anomaly_types"),
-        F.col("requests").cast("long").alias("requests"),
-    )
-
-
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning per UTC minute of arrival with anomalous requests; appended to the alert outbox.
 
@@ -285,23 +261,8 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     all requests, also those that came after their minute was sent.
     """
     df, m = scored_requests(spark, data_dir, outputs=("fam_first",))
-    flagged = df.where(F.exists("fam_first", lambda p: p > 0)).withColumn(
-        "digest_minute", utc_minute_start(F.col("received_at"))
-    )
-    return append_outbox(spark, table_dir(spark, data_dir, "alert_outbox"), digests(flagged, m))
-
-
-def append_outbox(spark: SparkSession, path: str, digests_df: DataFrame) -> DataFrame:
-    """Appends digests whose minute is not yet in the outbox; returns the given digests, computed once."""
-    from tillwatch.sources.sinks import table_exists
-
-    fresh = cut_lineage(digests_df)
-    new = fresh
-    if table_exists(spark, path):
-        seen = spark.read.parquet(path).select("digest_minute")
-        new = fresh.join(seen, "digest_minute", "left_anti")
-    new.write.mode("append").parquet(path)
-    return fresh
+    digests = warnings(df, utc_minute_start(F.col("received_at")), list(detect.model_families(m)), ALERT_MESSAGE, "requests")
+    return append_outbox(spark, table_dir(spark, data_dir, "alert_outbox"), digests)
 
 
 def rule_fire_summary(spark: SparkSession, data_dir: str) -> DataFrame:

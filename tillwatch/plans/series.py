@@ -11,7 +11,7 @@ from tillwatch.operators.rolling import rolling_statistics, rolling_sums
 from tillwatch.sources.sinks import record_run, replace_table
 from tillwatch.sources.status_counts import place_rows, read_status_counts, split_status_counts
 from tillwatch.functions.timeparts import utc_date
-from tillwatch.workspace import table_dir
+from tillwatch.workspace import cut_lineage, table_dir
 
 KEY = ["series_id", "bucket"]
 ENRICHED_COLUMNS = ["series_id", "bucket", "minute_of_day", *STATUSES, *ROLLING_COLUMNS]
@@ -76,8 +76,12 @@ def records_at_minute(spark: SparkSession, data_dir: str, minute_of_day: int = 9
 
 
 def enriched_series(wide: DataFrame) -> DataFrame:
-    """The pivoted series with its 30 rolling statistics, in the enriched table's column order."""
-    return rolling_statistics(wide).select(*ENRICHED_COLUMNS)
+    """The pivoted series with its 30 rolling statistics, in the enriched table's column order.
+
+    The frames need every row's place in its series besides the row itself, so
+    the minutes are stored once rather than read and pivoted for each.
+    """
+    return rolling_statistics(cut_lineage(wide)).select(*ENRICHED_COLUMNS)
 
 
 def _rolling_subset(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> DataFrame:

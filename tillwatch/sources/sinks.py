@@ -1,9 +1,10 @@
 """Table writers with rerun-safe semantics.
 
 Every job output is a Parquet table in the workspace.  ``replace_table``
-rewrites a whole table; ``replace_partitions`` rewrites only the day
-partitions present in the new rows (dynamic partition overwrite), so a daily
-rerun leaves other days alone.  ``record_run`` appends one row of counts per
+rewrites a whole table; ``replace_day`` rewrites one day's partition, also with
+no rows; ``replace_partitions`` rewrites only the partitions present in the new
+rows (dynamic partition overwrite).  ``append_outbox`` logs warnings once per
+minute.  ``record_run`` appends one row of counts per
 job run to a run log, which is how jobs report what they accepted and rejected.
 """
 
@@ -15,16 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tillwatch.workspace import table_dir
+from tillwatch.workspace import cut_lineage, table_dir
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes ``df`` over the table at ``path`` and returns the table as read back."""
+    """Writes ``df`` over the table at ``path`` and returns the table as read back, which may be empty."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_day(df: DataFrame, path: str, day: _dt.date) -> None:
+    """Makes ``df`` the whole content of ``day`` in the table at ``path``, which is partitioned by ``day``."""
+    df.drop("day").write.mode("overwrite").parquet(f"{path}/day={day.isoformat()}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -46,6 +52,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def append_outbox(spark: SparkSession, path: str, digests: DataFrame) -> DataFrame:
+    """Appends the digests whose minute is not yet in the outbox; returns all given digests, computed once."""
+    fresh = cut_lineage(digests)
+    new = fresh
+    if table_exists(spark, path):
+        new = fresh.join(spark.read.schema(fresh.schema).parquet(path).select("digest_minute"), "digest_minute", "left_anti")
+    new.write.mode("append").parquet(path)
+    return fresh
+
+
 RUN_LOG_SCHEMA = StructType(
     [
         StructField("job", StringType()),
@@ -63,10 +79,3 @@ def record_run(spark: SparkSession, data_dir: str, job: str, counts: dict[str, i
     log = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
     log.write.mode("append").parquet(table_dir(spark, data_dir, "run_log"))
     return log
-
-
-def day_column(ts_col: str = "bucket"):
-    """The UTC day of a timestamp column, for day partitioning."""
-    from tillwatch.functions.timeparts import utc_date
-
-    return utc_date(F.col(ts_col)).alias("day")
