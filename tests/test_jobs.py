@@ -121,16 +121,6 @@ def test_components_match_numpy():
         assert vectors[np.argmax(np.abs(vectors[:, c])), c] > 0
 
 
-def test_covariance_is_distributed_sum(spark):
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(300, 4))
-    df = spark.createDataFrame([(list(map(float, r)),) for r in x], "z array<double>").repartition(5)
-    mu = x.mean(axis=0)
-    cov, rows = fit.covariance(df, mu)
-    assert rows == 300
-    np.testing.assert_allclose(cov, np.cov(x, rowvar=False, bias=True), atol=1e-12)
-
-
 def test_streams_survive_restart_and_match_batch(spark, tiny_dir, tmp_path):
     raw = pq.read_table(os.path.join(tiny_dir, "status_counts.parquet")).sort_by("received_at")
     landing = tmp_path / "landing"

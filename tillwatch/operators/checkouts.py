@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.constants import STATUSES
 from tillwatch.functions.numeric import pct_change
 from tillwatch.functions.timeparts import utc_date, utc_hour
 
@@ -171,3 +172,31 @@ def anomalies(reports: DataFrame, min_baseline: float = 5.0, drop_pct: float = -
         F.min("hour").over(run).cast("int").alias("run_start"),
         F.count(F.lit(1)).over(run).cast("int").alias("run_length"),
     )
+
+
+def outage_causes(collapsed: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Runs of collapsed sales hours beside the terminal's payment transactions in the same hours.
+
+    ``collapsed`` comes from ``anomalies``; ``hourly`` has the status counts of
+    each terminal, day and hour with any.  ``usual_total`` is the mean of the
+    same hours over the 7 days before, null without so long a history.  Hours
+    are looked up by equal keys, for the run's own day and the days before.
+    """
+    runs = collapsed.groupBy("series_id", "day", "run_start").agg(
+        F.count("*").cast("int").alias("run_length"), F.sum("today").alias("sales"), F.sum("avg_last_month").alias("expected_sales")
+    )
+    total = sum((F.col(s) for s in STATUSES[1:] if s != "backend_reversed"), F.col(STATUSES[0]))
+    hours = F.sequence("run_start", F.col("run_start") + F.col("run_length") - 1)
+    wanted = runs.select("series_id", "day", "run_start", F.explode(hours).alias("hour"))
+    wanted = wanted.withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    wanted = wanted.withColumn("looked_up", F.date_sub("day", F.col("days_back")))
+    known = hourly.select("series_id", F.col("day").alias("looked_up"), "hour", *STATUSES)
+    today = F.col("days_back") == 0
+    counts = wanted.join(known, ["series_id", "looked_up", "hour"]).groupBy("series_id", "day", "run_start").agg(
+        *[F.sum(F.when(today, F.col(s))).alias(s) for s in STATUSES], F.sum(F.when(~today, total)).alias("_before")
+    )
+    begins = hourly.groupBy("series_id").agg(F.min("day").alias("_first"))
+    beside = runs.join(counts, ["series_id", "day", "run_start"], "left").join(begins, "series_id", "left")
+    zeroed = beside.select(*runs.columns, *[F.coalesce(s, F.lit(0)).alias(s) for s in STATUSES], "_before", "_first")
+    usual = F.when(F.col("_first") <= F.date_sub("day", 7), F.coalesce("_before", F.lit(0)) / 7)
+    return zeroed.select(*runs.columns, *STATUSES, total.alias("total"), usual.alias("usual_total"))

@@ -2,18 +2,19 @@
 
 All fits are distributed aggregates.  Means and spreads of the 87 array
 elements come from one wide aggregate (partial aggregation per task).  The
-covariance for PCA is built from per-task Gram matrices of the centred data,
-summed by Spark; only the final 87 x 87 matrix reaches the driver, where a
-symmetric eigendecomposition gives the components.
+scaler and the covariance for PCA come from one pass: per-task matrices of
+products, summed by Spark.  Only the final 88 x 88 matrix reaches the driver,
+where a symmetric eigendecomposition gives the components.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 
 def fit_regression(wide: DataFrame, y: str = "denied", x: str = "approved") -> DataFrame:
@@ -70,50 +71,62 @@ def fit_scaler(features: DataFrame, names: list[str], col: str = "features") ->
     )
 
 
-def _gram_partials(mu: np.ndarray, col: str):
-    width = len(mu)
+@dataclass
+class Moments:
+    """Of the elements of an array column: their means, population covariance, and which never change."""
+
+    rows: int
+    mean: np.ndarray
+    covariance: np.ndarray
+    constant: np.ndarray
+
+    def scale(self) -> np.ndarray:
+        """Population standard deviations, 1 for constant elements."""
+        return np.where(self.constant, 1.0, np.sqrt(np.diag(self.covariance)))
+
+
+def _partial_moments(around: np.ndarray, col: str):
+    """Each task's sums of products of the elements, less ``around``, and of a 1 beside them; and their extremes."""
+    width = len(around)
 
     def partials(batches):
-        total = np.zeros((width, width))
-        n = 0
+        total, low, high = np.zeros((width + 1, width + 1)), np.full(width, np.inf), np.full(width, -np.inf)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            z = np.stack(pdf[col].to_numpy()).astype(float) - mu
-            total += z.T @ z
-            n += len(pdf)
-        if n == 0:
-            return
-        i, j = np.triu_indices(width)
-        yield pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "v": total[i, j], "n": np.int64(n)})
+            if len(pdf):
+                x = np.stack(pdf[col].to_numpy()).astype(float)
+                low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
+                x = np.column_stack([x - around, np.ones(len(x))])
+                total += x.T @ x
+        if total[-1, -1]:
+            i, j = np.triu_indices(width + 1)
+            extremes = np.arange(width)
+            yield pd.DataFrame({"i": np.concatenate([i, extremes, extremes]), "j": np.concatenate([j, extremes * 0 - 1, extremes * 0 - 2]), "v": np.concatenate([total[i, j], low, high])})
 
     return partials
 
 
-def covariance(z: DataFrame, mu: np.ndarray, col: str = "z") -> tuple[np.ndarray, int]:
-    """Population covariance of array column ``col`` around ``mu``, summed across tasks by Spark."""
-    schema = StructType(
-        [
-            StructField("i", IntegerType()),
-            StructField("j", IntegerType()),
-            StructField("v", DoubleType()),
-            StructField("n", LongType()),
-        ]
-    )
-    parts = z.select(col).mapInPandas(_gram_partials(mu, col), schema)
-    # Each task emits its row count on every one of its cells; the (0, 0) cell carries the total.
-    summed = parts.groupBy("i", "j").agg(F.sum("v").alias("v"), F.sum("n").alias("n")).collect()
-    width = len(mu)
-    gram = np.zeros((width, width))
-    rows = 0
+def moments(df: DataFrame, col: str, around: np.ndarray) -> Moments:
+    """The moments of array column ``col`` in one pass, summed across tasks by Spark.
+
+    ``around`` is a guess of the means; the nearer it is, the less is lost to rounding.
+    """
+    parts = df.select(col).mapInPandas(_partial_moments(around, col), "i int, j int, v double")
+    summed = parts.groupBy("i", "j").agg(F.sum("v").alias("sum"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+    width = len(around)
+    if not summed:
+        raise ValueError("cannot fit on no rows")
+    gram, extremes = np.zeros((width + 1, width + 1)), np.zeros((2, width))
     for r in summed:
-        gram[r["i"], r["j"]] = r["v"]
-        gram[r["j"], r["i"]] = r["v"]
-        if r["i"] == 0 and r["j"] == 0:
-            rows = int(r["n"])
-    if rows == 0:
-        raise ValueError("cannot fit components on no rows")
-    return gram / rows, rows
+        if r["j"] < 0:
+            extremes[r["j"]][r["i"]] = r["low"] if r["j"] == -1 else r["high"]
+        else:
+            gram[r["i"], r["j"]] = gram[r["j"], r["i"]] = r["sum"]
+    rows = int(gram[-1, -1])
+    offset = gram[-1, :-1] / rows
+    constant = extremes[0] == extremes[1]
+    covariance = gram[:-1, :-1] / rows - np.outer(offset, offset)
+    covariance[constant], covariance[:, constant] = 0, 0
+    return Moments(rows, np.where(constant, extremes[0], around + offset), covariance, constant)
 
 
 def principal_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,9 @@ is grown in its own task with numpy.  The forest has at most
 ``trees * (2 * sample - 1)`` nodes, so it is collected once and travels to
 the scoring tasks inside the UDF's closure.
 
-Scoring: the anomaly score is ``2 ** (-E[h(x)] / c(sample))`` where ``h`` is
-the path length to a leaf, extended by ``c(size)`` for the rows a leaf held.
+Scoring: the anomaly score is ``2 ** (-E[h(x)] / c(n))`` where ``h`` is
+the path length to a leaf, extended by ``c(size)`` for the rows a leaf held, and
+``n`` the rows a tree was grown from.
 """
 
 from __future__ import annotations
@@ -118,14 +119,18 @@ def fit_forest(rows: DataFrame, keys: list[str], trees: int = 100, sample: int =
     )
 
 
-def forest_scorer(nodes: pd.DataFrame, sample: int):
-    """A pandas UDF from a features array to (score, mean path length) under the given forest."""
+def forest_scorer(nodes: pd.DataFrame):
+    """A pandas UDF from a features array to (score, mean path length) under the given forest.
+
+    Paths are measured against those of as many rows as the trees were grown
+    from; with a single row nothing is isolated, and all scores are 0.5.
+    """
     trees = []
     for _, t in nodes.sort_values(["tree", "node"]).groupby("tree"):
         sizes = t["size"].to_numpy()
         extra = np.array([average_path(float(s)) for s in sizes])
         trees.append((t["feature"].to_numpy(), t["threshold"].to_numpy(), t["left"].to_numpy(), t["right"].to_numpy(), extra))
-    norm = average_path(float(sample))
+    norm = average_path(float(nodes.loc[nodes["node"] == 0, "size"].max()))
     schema = StructType([StructField("score", DoubleType()), StructField("path_length", DoubleType())])
 
     @F.pandas_udf(schema)
@@ -147,6 +152,6 @@ def forest_scorer(nodes: pd.DataFrame, sample: int):
                 active = feat[at] >= 0
             total += depth + extra[at]
         mean = total / len(trees)
-        return pd.DataFrame({"score": np.power(2.0, -mean / norm), "path_length": mean})
+        return pd.DataFrame({"score": np.power(2.0, -mean / norm) if norm else np.full(len(x), 0.5), "path_length": mean})
 
     return score

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import pct_change
+from tillwatch.functions.timeparts import utc_date
 from tillwatch.operators import checkouts as ops
+from tillwatch.operators.series import status_sums
+from tillwatch.plans.series import placed_counts
 from tillwatch.sources.checkouts import read_checkout_events, read_checkout_reports, split_reports
 from tillwatch.sources.sinks import replace_table
-from tillwatch.workspace import table_dir
+from tillwatch.workspace import cut_lineage, table_dir
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,18 @@ def checkout_anomalies(spark: SparkSession, data_dir: str, min_baseline: float =
     return ops.anomalies(reports(spark, data_dir), min_baseline, drop_pct)
 
 
+def checkout_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of collapsed sales hours with the terminal's transactions in them.
+
+    Customers who stay away leave no transactions; failing payments leave
+    denied or failed ones.
+    """
+    placed = placed_counts(spark, data_dir)
+    hour = (F.col("minute_of_day") / 60).cast("int").alias("hour")
+    hourly = cut_lineage(placed.groupBy("series_id", utc_date(F.col("bucket")).alias("day"), hour).agg(*status_sums()))
+    return ops.outage_causes(checkout_anomalies(spark, data_dir), hourly)
+
+
 def report_table(accepted: DataFrame, min_baseline: float = 5.0, drop_pct: float = -80.0) -> DataFrame:
     """Every accepted report hour with its four changes and the anomaly mark."""
     changes = accepted.select(

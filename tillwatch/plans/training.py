@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import detect
 from tillwatch.operators import fit
-from tillwatch.plans.monitoring import series_features
+from tillwatch.operators.forest import fit_forest, forest_scorer
+from tillwatch.plans.monitoring import series_feature_vectors, series_features
 from tillwatch.plans.series import enriched_series, pivot_status_counts
 from tillwatch.sources.models import DetectorModel, current_model_rows, load_detector_model, model_from_rows, read_model_tables
 from tillwatch.sources.schemas import DETECTOR_FEATURES_SCHEMA, DETECTOR_MODELS_SCHEMA
@@ -49,21 +51,12 @@ def components_frame(spark: SparkSession, vectors: np.ndarray, values: np.ndarra
     return spark.createDataFrame(rows, "component int, position int, loading double, mu double, variance double")
 
 
-def fit_components(z: DataFrame, width: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Mean, leading components and eigenvalues of standardised rows ``z``."""
-    moments = fit.element_moments(z, "z", width).orderBy("position").collect()
-    mu = np.array([r["mean"] for r in moments], dtype=float)
-    cov, rows = fit.covariance(z, mu)
-    vectors, values = fit.principal_components(cov, k)
-    return mu, vectors, values, rows
-
-
 def fit_pca(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Leading ``k`` principal components of the standardised terminal-minute features."""
     m = load_detector_model(spark, data_dir)
-    z = cut_lineage(_standardised(_series_feature_rows(spark, data_dir, m), m))
-    mu, vectors, values, _ = fit_components(z, len(m.features), k)
-    out = components_frame(spark, vectors, values, mu)
+    found = fit.moments(_standardised(_series_feature_rows(spark, data_dir, m), m), "z", np.zeros(len(m.features)))
+    vectors, values = fit.principal_components(found.covariance, k)
+    out = components_frame(spark, vectors, values, found.mean)
     return replace_table(out, table_dir(spark, data_dir, "model_components"))
 
 
@@ -88,6 +81,29 @@ def fit_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(out, table_dir(spark, data_dir, "model_thresholds"))
 
 
+def fit_detector(enriched: DataFrame, like: DetectorModel, k: int, version: int) -> tuple[DetectorModel, int]:
+    """Fits a whole detector to the enriched minutes, with the feature layout of ``like``; also returns the row count.
+
+    After the line of denied on approved, two passes over the minutes suffice:
+    one for means, spreads and components, and one for the errors they leave.
+    """
+    line = fit.fit_regression(enriched).first()
+    width = len(like.features)
+    base = replace(
+        like, version=version, mu=np.zeros(width), err_mean=np.zeros(width), err_std=np.ones(width),
+        n_components=k, reg_slope=float(line["slope"]), reg_intercept=float(line["intercept"] or 0.0),
+    )
+    rows = series_features(enriched, base).select("features")
+    found = fit.moments(rows, "features", like.center)
+    scale = found.scale()
+    vectors, _ = fit.principal_components(found.covariance / np.outer(scale, scale), k)
+    vectors[found.constant] = 0  # nothing to reconstruct, so their error is exactly 0
+    fitted = replace(base, center=found.mean, scale=scale, loadings=vectors)
+    thresholds = error_thresholds(rows, fitted).orderBy("position").collect()
+    spread = np.array([r["err_std"] or 0.0 for r in thresholds], dtype=float)
+    return replace(fitted, err_mean=np.array([r["err_mean"] for r in thresholds], dtype=float), err_std=spread), found.rows
+
+
 def detector_training(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Fits regression, scaler, components and thresholds and stores them as a new model version.
 
@@ -98,59 +114,36 @@ def detector_training(spark: SparkSession, data_dir: str, k: int | None = None)
     version's feature rows.
     """
     current = load_detector_model(spark, data_dir)
-    k = k or current.n_components
-    width = len(current.features)
-    wide = cut_lineage(pivot_status_counts(spark, data_dir))
-    line = fit.fit_regression(wide).first()
-    enriched = cut_lineage(enriched_series(wide))
-    base = DetectorModel(
-        version=next_version(spark, data_dir, current.version),
-        features=current.features,
-        center=np.zeros(width),
-        scale=np.ones(width),
-        mu=np.zeros(width),
-        loadings=np.zeros((width, 1)),
-        err_mean=np.zeros(width),
-        err_std=np.ones(width),
-        n_components=1,
-        reg_slope=float(line["slope"]),
-        reg_intercept=float(line["intercept"]),
-    )
-    rows = cut_lineage(series_features(enriched, base).select("features"))
-    scaler = fit.fit_scaler(rows, list(current.features)).orderBy("position").collect()
-    center = np.array([r["center"] for r in scaler], dtype=float)
-    scale = np.array([r["scale"] for r in scaler], dtype=float)
-    scaled = DetectorModel(**{**base.__dict__, "center": center, "scale": scale})
-    z = _standardised(rows, scaled)
-    mu, vectors, values, n = fit_components(z, width, k)
-    fitted = DetectorModel(**{**scaled.__dict__, "mu": mu, "loadings": vectors, "n_components": k})
-    thresholds = error_thresholds(rows, fitted).orderBy("position").collect()
-    err_mean = np.array([r["err_mean"] for r in thresholds], dtype=float)
-    err_std = np.array([r["err_std"] if r["err_std"] is not None else 0.0 for r in thresholds], dtype=float)
-    new = DetectorModel(**{**fitted.__dict__, "err_mean": err_mean, "err_std": err_std})
-    return store_model(spark, data_dir, new, n)
+    enriched = cut_lineage(enriched_series(pivot_status_counts(spark, data_dir)))
+    new, rows = fit_detector(enriched, current, k or current.n_components, next_version(spark, data_dir, current.version))
+    return store_model(spark, data_dir, new, rows)
 
 
-def next_version(spark: SparkSession, data_dir: str, current: int) -> int:
+def next_version(spark: SparkSession, data_dir: str, current: int, tables: str = "detector") -> int:
     """One above the greatest model version, among the given and the trained ones."""
-    path = table_dir(spark, data_dir, "detector_models")
+    path = table_dir(spark, data_dir, f"{tables}_models")
     if not table_exists(spark, path):
         return current + 1
     stored = spark.read.schema(DETECTOR_MODELS_SCHEMA).parquet(path).agg(F.max("model_version")).first()[0]
     return max(current, stored or 0) + 1
 
 
-def load_trained_model(spark: SparkSession, data_dir: str, version: int | None = None) -> DetectorModel:
-    """The latest (or given) version stored by ``detector_training``, validated; pass it to a scoring job to use it."""
-    features = spark.read.schema(DETECTOR_FEATURES_SCHEMA).parquet(table_dir(spark, data_dir, "detector_features"))
-    models = spark.read.schema(DETECTOR_MODELS_SCHEMA).parquet(table_dir(spark, data_dir, "detector_models"))
-    return model_from_rows(current_model_rows(features, models, version))
+def load_trained_model(spark: SparkSession, data_dir: str, version: int | None = None, tables: str = "detector") -> DetectorModel:
+    """The latest (or given) stored version, validated; pass it to a scoring job to use it.
+
+    Features that never changed in training have no spread of errors to measure
+    by, so the sigma rule leaves them out.
+    """
+    features = spark.read.schema(DETECTOR_FEATURES_SCHEMA).parquet(table_dir(spark, data_dir, f"{tables}_features"))
+    models = spark.read.schema(DETECTOR_MODELS_SCHEMA).parquet(table_dir(spark, data_dir, f"{tables}_models"))
+    m = model_from_rows(current_model_rows(features, models, version))
+    return replace(m, err_std=np.where(m.err_std == 0, np.inf, m.err_std))
 
 
-def store_model(spark: SparkSession, data_dir: str, m: DetectorModel, training_rows: int) -> DataFrame:
-    """Appends model ``m`` to the workspace model tables; returns its feature rows."""
-    feat_path = table_dir(spark, data_dir, "detector_features")
-    model_path = table_dir(spark, data_dir, "detector_models")
+def store_model(spark: SparkSession, data_dir: str, m: DetectorModel, training_rows: int, tables: str = "detector") -> DataFrame:
+    """Appends model ``m`` to the workspace tables ``<tables>_features`` and ``<tables>_models``; returns its feature rows."""
+    feat_path = table_dir(spark, data_dir, f"{tables}_features")
+    model_path = table_dir(spark, data_dir, f"{tables}_models")
     if not table_exists(spark, model_path):
         features, models = read_model_tables(spark, data_dir)
         features.write.mode("overwrite").parquet(feat_path)
@@ -164,7 +157,7 @@ def store_model(spark: SparkSession, data_dir: str, m: DetectorModel, training_r
     model_row = [(m.version, now, m.n_components, m.reg_slope, m.reg_intercept, int(training_rows))]
     spark.createDataFrame(feature_rows, DETECTOR_FEATURES_SCHEMA).write.mode("append").parquet(feat_path)
     spark.createDataFrame(model_row, DETECTOR_MODELS_SCHEMA).write.mode("append").parquet(model_path)
-    return spark.read.parquet(feat_path).where(F.col("model_version") == m.version)
+    return spark.read.schema(DETECTOR_FEATURES_SCHEMA).parquet(feat_path).where(F.col("model_version") == m.version)
 
 
 def load_detector_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,30 +170,29 @@ FOREST_TREES = 100
 FOREST_SAMPLE = 256
 
 
-def fit_isolation_forest(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
-    """Fits an isolation forest over every terminal minute's features; stores its node table."""
-    from tillwatch.operators.forest import fit_forest
-    from tillwatch.plans.monitoring import series_feature_vectors
-
-    rows = cut_lineage(series_feature_vectors(spark, data_dir).select("series_id", "bucket", "features"))
+def fitted_forest(spark: SparkSession, data_dir: str, rows: DataFrame, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
+    """The node table of an isolation forest over ``rows`` (``series_id``, ``bucket``, ``features``), stored as a model table."""
     nodes = fit_forest(rows, ["series_id", "bucket"], trees=trees, sample=sample)
     return replace_table(nodes, table_dir(spark, data_dir, "model_isolation_forest"))
 
 
+def _forest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(series_feature_vectors(spark, data_dir).select("series_id", "bucket", "features"))
+
+
+def fit_isolation_forest(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
+    """Fits an isolation forest over every terminal minute's features; stores its node table."""
+    return fitted_forest(spark, data_dir, _forest_rows(spark, data_dir), trees, sample)
+
+
 def isolation_forest_scores(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
-    """Scores every terminal minute with the fitted forest, most isolated first.
+    """Scores every terminal minute with a forest fitted to all of them, most isolated first.
 
-    Fits the forest first when the workspace holds none.  The output is
-    range-partitioned by descending score, so the ranking is a distributed sort.
+    The output is range-partitioned by descending score, so the ranking is a distributed sort.
     """
-    from tillwatch.operators.forest import forest_scorer
-    from tillwatch.plans.monitoring import series_feature_vectors
-
-    path = table_dir(spark, data_dir, "model_isolation_forest")
-    if not table_exists(spark, path):
-        fit_isolation_forest(spark, data_dir, trees, sample)
-    nodes = spark.read.parquet(path).toPandas()
-    scorer = forest_scorer(nodes, sample)
-    rows = series_feature_vectors(spark, data_dir)
+    rows = _forest_rows(spark, data_dir)
+    if rows.isEmpty():
+        return rows.select("series_id", "bucket", F.lit(0.0).alias("score"), F.lit(0.0).alias("path_length"))
+    scorer = forest_scorer(fitted_forest(spark, data_dir, rows, trees, sample).toPandas())
     scored = rows.select("series_id", "bucket", scorer(F.col("features")).alias("s"))
     return scored.select("series_id", "bucket", "s.score", "s.path_length").orderBy(F.col("score").desc(), "series_id", "bucket")
