@@ -112,6 +112,14 @@ def test_similar_vectors_equal_brute_force(spark):
     assert embeddings.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, rng.normal(size=64).tolist()) for k in range(300)] + [(300 + k, [1.0, 2.0, 3.0]) for k in range(10)] + [(400, [1.0]), (401, [2.0]), (402, [-1.0])]
+    got = {r["id"]: (r["n_links"], r["component"]) for r in embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), sample_rows=100).collect()}
+    assert all(got[300 + k] == (9, 300) for k in range(10))
+    assert (got[400], got[401], got[402]) == ((1, 400), (1, 400), (0, 402))
+
+
 def test_main_text_leaves_out_what_surrounds_an_article():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header><nav><a>Menu</a></nav>'
@@ -127,7 +135,7 @@ def test_main_text_keeps_articles_and_headings_whose_class_or_id_names_a_surroun
     long = "A long paragraph, with commas, that says a lot about the matter at hand."
     assert pages.main_text(f'<div class="page has-sidebar"><div class="ad">Buy, now.</div><article><p>{long}</article></div>') == long
     assert pages.main_text(f'<div class="site has-header"><p>{long}</div><div class="ad">Buy.</div>') == long
-    article = f'<article><h2 id="related-work">Related work</h2><p>{long}<section id="comments"><p class="notice">{long}</section></article>'
+    article = f'<article><h2 id="related-work">Related work</h2><p>{long}<section id="comments-on-method"><p class="notice">{long}</section></article>'
     assert pages.main_text(article) == f"Related work\n\n{long}\n\n{long}"
 
 
@@ -139,6 +147,29 @@ def test_main_text_keeps_short_lists_and_tables_of_pages_without_an_article():
     assert pages.main_text(apart) == f"{long}\n\n7"
 
 
+def test_main_text_of_pages_that_close_little_or_stand_in_a_form():
+    long = "A long paragraph, with commas, that says a lot about the matter at hand."
+    article = f"<article><h1>Head</h1><p>{long}</article>"
+    want = f"Head\n\n{long}"
+    assert pages.main_text(f"<html><head><title>T</title><meta charset=utf-8><body>{article}") == want
+    assert pages.main_text(f"<head><title>T</title>{article}") == want
+    assert pages.main_text(f'<body><form action="/"><input name="q">{article}</form>') == want
+    assert pages.main_text(f'<body><form><p>{long}</p><p>{long}</p></form><form>Your name, please: <input></form>') == f"{long}\n\n{long}"
+    assert pages.main_text(f"<article><p>Before <svg/>after, and <svg><path/><text>x</text></svg>{long}</article>") == f"Before after, and {long}"
+    assert pages.main_text(f'<article><p>{long}<section id="comments"><p>{long}</section></article>') == long
+    teasers = "<article><p>Read this, too.</article>" * 2
+    assert pages.main_text(f'<main><article><p>{long}</article><section class="related-posts">{teasers}</section></main>') == long
+
+
+def test_tag_paths_decide_between_unnamed_boxes(monkeypatch):
+    long = "A long paragraph, with commas, that says a lot about the matter at hand."
+    links = "".join(f"<li>Topic {k}</li>" for k in range(20))
+    page = f"<body><table><tr><td><ul>{links}</ul></td></tr></table><div><p>{long}</p><h2>Why</h2><p>{long}</p></div><table><tr><td>Imprint</td></tr></table>"
+    assert pages.main_text(page) == f"{long}\n\nWhy\n\n{long}"
+    monkeypatch.setattr(pages, "_ratios", lambda blocks: {path: 1.0 for path, _ in blocks})
+    assert "Topic 3" in pages.main_text(page)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rnd = random.Random(2)  # two made-up languages of different syllables
     speak = lambda parts, n: " ".join("".join(rnd.choices(parts, k=2)) for _ in range(n))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.scratch import Scratch
+from tillwatch.llm.scratch import Scratch, copied_if_small
 
 #: Bits of a code; each byte is a table of its own.
 BITS = 64
@@ -85,36 +85,37 @@ def similar_vectors(
     Vectors link when their cosine is at least ``least``.  The rotation is
     learned from about ``sample_rows`` vectors, chosen by a hash; all vectors
     are filed and compared.  Vectors that are null, empty, zero or hold null or
-    non-finite components link with nothing, nor do those whose length is not
-    the most common one.  Rows that repeat an id count as one vector.  An empty
-    table gives an empty one; other columns are ignored.
+    non-finite components link with nothing.  Vectors are compared with those of
+    their own length, each length with a rotation of its own.  Rows that repeat an
+    id count as one vector.  An empty table gives an empty one; other columns are
+    ignored.
     """
     scratch = Scratch(vectors.sparkSession)
     units = scratch.keep(unit_vectors(vectors, key, embedding), "units")
-    lengths = units.groupBy(F.size("unit").alias("length")).count().orderBy(F.desc("count"), "length").first()
     ids = vectors.select(F.col(key).cast("long").alias("id")).distinct()
-    if lengths is None:
-        return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    units = units.where(F.size("unit") == lengths["length"])
+    total = units.count()
     place = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = units.where(place < sample_rows / lengths["count"]).orderBy("id").select("unit").toArrow().to_pandas()["unit"]
-    known = np.array(sample.tolist()) if len(sample) else np.eye(lengths["length"])
-    mean, projection = learn_rotation(known)
-    tables = -(-projection.shape[1] // 8)
+    sample = units.where(place < sample_rows / max(total, 1)).orderBy("id").select("unit").toArrow().to_pandas()["unit"]
+    rotations = {n: learn_rotation(np.array(known.tolist())) for n, known in sample.groupby(sample.str.len())}
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = binary_codes(np.array(batch["unit"].tolist()).reshape(len(batch), -1), mean, projection)
-            yield batch.assign(code=[c.tobytes() for c in codes])
+            for length, rows in batch.groupby(batch["unit"].str.len()):
+                if length not in rotations:  # too rare for the sample
+                    rotations[length] = learn_rotation(np.eye(length))
+                codes = binary_codes(np.array(rows["unit"].tolist()), *rotations[length])
+                yield rows.assign(length=length, code=[c.tobytes() for c in codes])
 
-    coded = scratch.keep(units.mapInPandas(encode, "id long, unit array<double>, code binary"), "coded")
+    coded = scratch.keep(units.mapInPandas(encode, "id long, unit array<double>, length int, code binary"), "coded")
     byte = lambda t: F.conv(F.hex(F.substring("code", t + 1, 1)), 16, 10).cast("int")
-    keys = F.explode(F.array(*[(F.lit(256 * t) + byte(t)).cast("int") for t in range(tables)])).alias("bucket")
-    sizes = scratch.keep(coded.select(keys).groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("slices")), "sizes")
-    filed = coded.select("id", "unit", "code", keys).join(F.broadcast(sizes), "bucket")  # at most 256 buckets a table
+    filed_under = F.array(*[F.when(F.octet_length("code") > t, F.lit(256 * t) + byte(t)).cast("int") for t in range(BITS // 8)])
+    keys = F.explode(F.array_compact(filed_under)).alias("bucket")
+    sizes = coded.select("length", keys).groupBy("length", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("slices"))
+    sizes = scratch.keep(sizes, "sizes")  # at most 256 buckets for each length and table
+    filed = coded.select("id", "unit", "code", "length", keys).join(copied_if_small(sizes), ["length", "bucket"])
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
     spread = filed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    blocks = spread.select("id", "unit", "code", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    blocks = spread.select("id", "unit", "code", "length", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
@@ -135,7 +136,7 @@ def similar_vectors(
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids[some], "links": count[some], "root": ids[first]})
 
-    found = scratch.keep(blocks.groupBy("bucket", "low", "high").applyInPandas(compare, "id long, links long, root long"), "found")
+    found = scratch.keep(blocks.groupBy("length", "bucket", "low", "high").applyInPandas(compare, "id long, links long, root long"), "found")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), scratch)
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     return (

@@ -27,8 +27,8 @@ SHINGLE, SIMILAR = 5, (3, 4)
 #: Cells in which the frequency of shingles is estimated, and the count from which one is spread over tasks.
 CELLS, FREQUENT = 1 << 18, 1 << 14
 
-#: Sets that a shingle proposes as heads of groups, and heads that a set is compared with.
-HEADS = 8
+#: Sets that a shingle proposes as heads of groups, and heads that a set is compared with; and how often that is done.
+HEADS, ROUNDS = 8, 2
 
 #: Members of a group that are opened together.
 OPENED = 64
@@ -189,43 +189,54 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``a``, ``b``) whose whole sets are similar."""
-        pairs = scratch.keep(pairs, "pairs")
+        pairs = scratch.replace(pairs, "pairs")
         nodes = pairs.select(F.col("a").alias("signature")).unionByName(pairs.select(F.col("b").alias("signature"))).distinct()
-        wanted = scratch.keep(named.join(nodes, "signature"), "wanted")
-        return scratch.keep(_linked(pairs, scratch.keep(_sets_of(docs, copied_if_small(wanted), key, text), "sets")), "links")
-
-    # groups: each set is compared with a few heads, drawn by hash from those that have its rare shingles
-    drawn = [F.min(F.struct(F.xxhash64(F.lit(k), "signature"), "signature", "size")) for k in range(HEADS)]
-    heads = shared.groupBy("token").agg(F.array_distinct(F.transform(F.array(*drawn), lambda x: F.struct(x["signature"], x["size"]))).alias("heads"))
-    heads = scratch.keep(heads, "heads").select("token", F.explode("heads").alias("h")).select("token", F.col("h.signature").alias("head"), F.col("h.size").alias("head_size"))
-    a, b = F.least("signature", "head").alias("a"), F.greatest("signature", "head").alias("b")
-    votes = shared.join(heads, "token").where("head <> signature").groupBy("signature", "size", "head", "head_size").agg(F.count("*").alias("votes"))
-    able = votes.where(_could_reach(F.col("size"), F.col("head_size"), F.col("head_size"), F.col("votes")))
-    best = able.groupBy("signature").agg(F.slice(F.sort_array(F.collect_list(F.struct("votes", "head")), asc=False), 1, HEADS).alias("best"))
-    chosen = best.select("signature", F.explode("best.head").alias("head")).select(a, b).distinct()
-    within = linked(chosen)
-    groups = scratch.keep(connected_components(within, scratch), "groups")
-
-    # the matrix: which groups have which rare shingles, for shingles of several groups
-    grouped = shared.join(groups, shared["signature"] == groups["node"], "left").select("token", "signature", "size", F.coalesce("component", "signature").alias("group"))
-    grouped = scratch.keep(grouped, "grouped")
-    between = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    matrix = scratch.keep(grouped.join(between, "token"), "matrix")
+        wanted = scratch.replace(named.join(nodes, "signature"), "wanted")
+        return scratch.keep(_linked(pairs, scratch.replace(_sets_of(docs, copied_if_small(wanted), key, text), "sets")), "links")
+
+    def beside_heads(grouped: DataFrame, again: int) -> DataFrame:
+        """Pairs of each set and the likeliest of a few heads in other groups.
+
+        Heads are drawn by hash from the sets that have a rare shingle, anew each
+        time, so a shingle costs only ``HEADS`` rows for each set that has it.
+        """
+        drawn = [F.min(F.struct(F.xxhash64(F.lit(again * HEADS + k), "signature"), "signature", "size", "group")) for k in range(HEADS)]
+        heads = grouped.groupBy("token").agg(F.array_distinct(F.transform(F.array(*drawn), lambda x: F.struct(x["signature"], x["size"], x["group"]))).alias("heads"))
+        heads = scratch.replace(heads, "heads").select("token", F.explode("heads").alias("h"))
+        heads = heads.select("token", F.col("h.signature").alias("head"), F.col("h.size").alias("head_size"), F.col("h.group").alias("head_group"))
+        votes = grouped.join(heads, "token").where("head_group <> group").groupBy("signature", "size", "head", "head_size").agg(F.count("*").alias("votes"))
+        able = votes.where(_could_reach(F.col("size"), F.col("head_size"), F.col("head_size"), F.col("votes")))
+        best = able.groupBy("signature").agg(F.slice(F.sort_array(F.collect_list(F.struct("votes", "head")), asc=False), 1, HEADS).alias("best"))
+        chosen = best.select("signature", F.explode("best.head").alias("head"))
+        return chosen.select(F.least("signature", "head").alias("a"), F.greatest("signature", "head").alias("b")).distinct()
+
+    # groups: sets are compared with heads, and what stays apart with others; single sets are groups of their own
+    matrix, within = shared.withColumn("group", F.col("signature")), None
+    for again in range(ROUNDS):
+        found = linked(beside_heads(matrix, again))
+        within = found if within is None else within.unionByName(found)
+        groups = scratch.replace(connected_components(within, scratch), "groups")
+        # the matrix: which groups have which rare shingles, for shingles of several groups
+        grouped = shared.join(groups, shared["signature"] == groups["node"], "left").select("token", "signature", "size", F.coalesce("component", "signature").alias("group"))
+        grouped = scratch.replace(grouped, "grouped")
+        between = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+        matrix = scratch.replace(grouped.join(between, "token"), "matrix")
     members = matrix.select("signature", "size", "group").distinct()
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
     piece = F.pmod(F.xxhash64("signature"), F.ceil(F.col("members") / OPENED)).cast("long").alias("piece")
-    members = scratch.keep(members.join(sizes, "group").select("signature", "size", "group", piece), "members")
-    unions = scratch.keep(matrix.join(members.select("signature", "piece"), "signature"), "pieces")
+    members = scratch.keep(members.join(sizes, "group").select("signature", "size", "group", "members", piece), "members")
+    unions = scratch.keep(matrix.join(members.select("signature", "members", "piece"), "signature"), "pieces")
     spans = scratch.keep(members.groupBy("group", "piece").agg(F.min("size").alias("least"), F.max("size").alias("most")), "spans")
-    unions = scratch.keep(unions.select("token", "group", "piece").distinct().join(spans, ["group", "piece"]), "unions")
+    asked = unions.select("token", F.col("signature").alias("query"), F.col("size").alias("query_size"), F.struct("members", "group").alias("own"))
+    unions = scratch.keep(unions.select("token", "group", "members", "piece").distinct().join(spans, ["group", "piece"]), "unions")
 
     num, den = SIMILAR
-    # the bound: no member can share more rare shingles with a set than the union of its group does
-    asked = matrix.select("token", F.col("signature").alias("query"), F.col("size").alias("query_size"), F.col("group").alias("own"))
+    # the bound: no member can share more rare shingles with a set than the union of its group does;
+    # the sets of the smaller of two groups ask the larger one
     alike = (num * F.col("least") <= den * F.col("query_size")) & (num * F.col("query_size") <= den * F.col("most"))
-    overlap = asked.join(unions, "token").where((F.col("own") < F.col("group")) & alike).groupBy("query", "query_size", "group", "piece", "least", "most")
+    overlap = asked.join(unions, "token").where((F.col("own") < F.struct("members", "group")) & alike).groupBy("query", "query_size", "group", "piece", "least", "most")
     reached = overlap.agg(F.count("*").alias("common")).where(_could_reach(F.col("query_size"), F.col("least"), F.col("most"), F.col("common")))
-    opened = scratch.keep(reached.select("query", "group", "piece"), "opened").join(members, ["group", "piece"])
+    opened = scratch.keep(reached.select("query", "group", "piece"), "opened").join(members.drop("members"), ["group", "piece"])
     across = linked(opened.select(F.col("query").alias("a"), F.col("signature").alias("b")))
     whole = within.unionByName(across)
 

@@ -74,9 +74,9 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, np.n
 def training_sample(docs: DataFrame, text: str, lang: str, key: str, per_language: int) -> pd.DataFrame:
     """About ``per_language`` labelled texts of each language, chosen by a hash, as (lang, packed n-grams)."""
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = labelled.groupBy(lang).agg(F.count("*").alias("__n"))
+    counts = labelled.groupBy(lang).agg(F.count("*").alias("__n"))  # a row for each language, as many as the model has columns
     place = F.pmod(F.xxhash64(F.lit(17), F.col(key), F.col(text)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = labelled.join(counts, lang).where(place * F.col("__n") < per_language)
+    chosen = labelled.join(F.broadcast(counts), lang).where(place * F.col("__n") < per_language)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,7 +174,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
         grams = ngrams(value)
         if not len(grams) or not model.languages:
             return "und", 0.0
-        logits = model.bias + 100 * model.weights[grams].mean(axis=0, dtype=np.float64)
+        if len(grams) <= FEATURES:
+            mean = model.weights[grams].mean(axis=0, dtype=np.float64)
+        else:  # a very long text holds the same ones again and again
+            mean = np.bincount(grams, minlength=FEATURES) @ model.weights.astype(np.float64) / len(grams)
+        logits = model.bias + 100 * mean
         chances = _softmax(logits / model.temperature)
         best = int(chances.argmax())
         return model.languages[best], float(chances[best])

@@ -32,9 +32,15 @@ BLOCKS = frozenset(
 #: Elements that never have content, and those that are never part of an article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split()
+    "aside button canvas datalist dialog footer head iframe menu nav noscript object option script select style svg template textarea title".split()
 )
 
+#: What a head may hold; anything else begins the body.  Drawings and formulas may close themselves.
+HEADED, FOREIGN = frozenset("base head link meta noscript script style template title".split()), frozenset(["math", "svg"])
+
+#: Whole ids of sections that hold readers' comments.
+REPLIES = frozenset(["comments", "respond"])
+
 #: The page itself, headings and paragraphs: their class and id describe what they say, not where they stand.
 WRITTEN = frozenset("html body h1 h2 h3 h4 h5 h6 p pre".split())
 
@@ -77,6 +83,13 @@ class _Element:
     chars: int = 0
     landmark: bool = False
 
+    def around(self) -> Iterator[_Element]:
+        """The elements that hold this one, from the innermost to the page."""
+        element = self.parent
+        while element is not None:
+            yield element
+            element = element.parent
+
 
 class _Blocks(HTMLParser):
     """Collects (path, text, element) of each block outside the elements that are never part of an article."""
@@ -87,6 +100,7 @@ class _Blocks(HTMLParser):
         self.root = _Element("", None)
         self.open: list[_Element] = []
         self.text: list[str] = []
+        self.landmarks: list[_Element] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -101,15 +115,30 @@ class _Blocks(HTMLParser):
             self.flush()
         for e in reversed(self.open[at:]):
             e.parent.chars += e.chars
-            e.parent.landmark |= e.landmark or (e.tag in LANDMARKS and not e.named and e.chars > 0)
+            if e.tag in LANDMARKS and not e.named and e.chars:
+                self.landmarks.append(e)
         del self.open[at:]
 
     def close(self) -> None:
         super().close()
         self.flush()
         self.shut(0)
+        largest = max(self.landmarks, key=lambda e: e.chars, default=None)
+        for landmark in self.landmarks:  # teasers in a box beside the article are none
+            if landmark is largest or not any(e.named and e.chars <= self.root.chars / 2 for e in landmark.around()):
+                for e in landmark.around():
+                    e.landmark = True
+
+    def end_head(self) -> None:
+        """Ends a head that has no end tag."""
+        for at, e in enumerate(self.open[:3]):
+            if e.tag == "head":
+                self.shut(at)
+                break
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEADED:
+            self.end_head()
         if tag in BLOCKS:
             self.flush()
             ended = ENDS.get(tag, set()) | {"p"}
@@ -130,7 +159,8 @@ class _Blocks(HTMLParser):
         self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
+        if tag not in FOREIGN:  # a slash does not close an HTML element
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
@@ -139,6 +169,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open and self.open[-1].tag == "head" and not data.isspace():
+            self.end_head()
         if not (self.open and self.open[-1].never):
             self.text.append(data)
 
@@ -149,6 +181,8 @@ def _is_named(tag: str, attrs: dict[str, str | None], in_landmark: bool) -> bool
     names = kinds if tag == "section" or "section" in kinds else kinds.union(_NAME.findall((attrs.get("id") or "").lower()))
     if tag in LANDMARKS:
         return "comment" in names
+    if tag == "section" and (attrs.get("id") or "").lower() in REPLIES:
+        return True
     return bool(names & AROUND) or (not in_landmark and (tag == "header" or "header" in names))
 
 
@@ -168,6 +202,11 @@ def _box(element: _Element | None, most: float) -> tuple[_Element | None, bool]:
     return box, beside
 
 
+def _in_form(element: _Element, most: float) -> bool:
+    """Whether a block is part of a form; one around an article or over ``most`` characters is the page's own."""
+    return any(e.tag == "form" and not e.landmark and e.chars <= most for e in (element, *element.around()))
+
+
 def _up_to(element: _Element, depth: int) -> _Element:
     """The element at ``depth`` that ``element`` stands in, or itself if it is no deeper."""
     while element.depth > depth:
@@ -219,7 +258,7 @@ def main_text(html: str | None) -> str:
     blocks = []
     for path, text, element in page.found:
         box, beside = _box(element, page.root.chars / 2)
-        if not beside:
+        if not beside and not _in_form(element, page.root.chars / 2):
             blocks.append((path, text, id(box) if box else None, element))
             boxes[blocks[-1][2]].append((path, text))
     ratio = _ratios(boxes.pop(None, []))

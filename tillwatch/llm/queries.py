@@ -104,11 +104,11 @@ def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every complete vector's cluster and distance, with the inertia of the cluster and of all, and a digest of the centroid."""
     found = clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
     assigned = Scratch(spark).keep(found.assigned, "assigned")
-    digests = [(k, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for k, c in enumerate(found.centroids)]
-    inertias = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    told = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(inertias, "cluster")
-    told = told.crossJoin(F.broadcast(assigned.agg(F.sum("distance").alias("inertia"))))  # one row
-    return assigned.join(F.broadcast(told), "cluster").select(  # one row for each cluster
+    inertia = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}  # a row for each cluster
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in found.centroids]
+    told = [(k, own, sum(inertia.values()), digests[k]) for k, own in inertia.items()]
+    told = spark.createDataFrame(told, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(told), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
 

@@ -9,9 +9,9 @@ on those that matter.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Word beginnings of these lengths count as stems.
 STEMS = range(3, 9)
 
+#: Texts in which a feature must occur to tell anything.
+REPEATED = 3
+
 #: Words whose weighted features a task remembers.
 REMEMBERED = 500_000
 
@@ -75,42 +78,77 @@ def labelled_words(docs: DataFrame, labels: DataFrame, label: str, text: str, ke
     return sample.sort_values(["label", "words"], ignore_index=True)
 
 
-def severity_from_flags(flags: np.ndarray, words: list[list[str]]) -> np.ndarray:
+@dataclass
+class Texts:
+    """Which features each text has: ``feature[i]`` occurs in text ``text[i]``, once; features are numbered in ``names``."""
+
+    text: np.ndarray
+    feature: np.ndarray
+    names: list[str]
+
+    def among(self, chosen: np.ndarray) -> np.ndarray:
+        """For each feature, the number of texts with it among those for which ``chosen`` is true."""
+        return np.bincount(self.feature[chosen[self.text]], minlength=len(self.names))
+
+
+def numbered_features(words: Sequence[str]) -> Texts:
+    """The features of texts given as their words, joined by spaces; most of those in fewer than ``REPEATED`` texts are left out.
+
+    Most features occur once or twice.  So texts are counted by hash first, and
+    only features whose hash occurs often enough are ever held as strings.
+    """
+    cells, numbers = np.zeros(1 << 22, np.int32), {}
+
+    def features(text: str) -> tuple[list[str], np.ndarray]:
+        found = list({f for word in text.split() for f in word_features(word)})
+        return found, np.array([hash(f) for f in found], np.int64) % len(cells)
+
+    for text in words:
+        cells[np.unique(features(text)[1])] += 1
+    kept = []
+    for text in words:
+        found, cell = features(text)
+        kept.append(np.array([numbers.setdefault(f, len(numbers)) for f in compress(found, cells[cell] >= REPEATED)], np.int32))
+    text = np.repeat(np.arange(len(kept), dtype=np.int32), [len(k) for k in kept])
+    return Texts(text, np.concatenate([*kept, np.empty(0, np.int32)]), list(numbers))
+
+
+def severity_from_flags(flags: np.ndarray, texts: Texts) -> np.ndarray:
     """Three grades from yes-or-no labels: 0 for clean texts, 1 and 2 for toxic ones.
 
     Words at least eight times as frequent among toxic texts as among clean
     ones are evidence; toxic texts with more kinds of it than most are grade 2.
     """
-    among = [Counter(w for ws, f in zip(words, flags) if f == side for w in ws) for side in (0, 1)]
+    clean, toxic = texts.among(flags == 0), texts.among(flags == 1)
     sizes = [max(int((flags == side).sum()), 1) for side in (0, 1)]
-    evidence = {w for w, n in among[1].items() if n >= 3 and n / sizes[1] >= 8 * (among[0][w] + 0.5) / sizes[0]}
-    kinds = np.array([len(evidence.intersection(ws)) for ws in words])
+    evidence = (toxic >= REPEATED) & (toxic / sizes[1] >= 8 * (clean + 0.5) / sizes[0])
+    kinds = np.bincount(texts.text[evidence[texts.feature]], minlength=len(flags))
     middle = np.median(kinds[flags == 1]) if (flags == 1).any() else 0
     return np.where(flags == 1, 1 + (kinds > middle), 0)
 
 
-def fit_severity(grades: np.ndarray, words: list[list[str]], least_texts: int = 4, l1: float = 1e-4, steps: int = 500) -> SeverityModel:
+def fit_severity(grades: np.ndarray, texts: Texts, least_texts: int = 4, l1: float = 1e-4, steps: int = 500) -> SeverityModel:
     """Fits the ordinal regression to grades 0, 1, ... by proximal gradient steps with momentum.
 
     Weights are never negative, so that harmless words cannot excuse others;
-    features in fewer than ``least_texts`` texts, or not at least twice as
+    features in fewer than ``least_texts`` texts (``REPEATED`` or more), or not at least twice as
     frequent above grade 0, are left out.  With a single grade there is nothing
     to tell apart, and no text is toxic.
     """
     top = int(grades.max(initial=0))
     if len(grades) == 0 or top == 0:
         return SeverityModel({}, np.array([20.0]))
-    counts = Counter(w for ws in words for w in ws)
-    severe = Counter(w for ws, g in zip(words, grades) if g for w in ws)
-    usual = 2 * np.mean(grades > 0)
-    telling = {w for w, n in severe.items() if counts[w] >= least_texts and n >= usual * counts[w]}
-    texts_of: dict[str, list[int]] = {}
-    for number, ws in enumerate(words):
-        for w in telling.intersection(ws):
-            texts_of.setdefault(w, []).append(number)
-    distinct = {tuple(texts_of[w]): w for w in sorted(telling, key=lambda w: (-len(w), w))}  # of features that always go together, the shortest
+    counts, severe = texts.among(grades >= 0), texts.among(grades > 0)
+    telling = (severe > 0) & (counts >= least_texts) & (severe >= 2 * np.mean(grades > 0) * counts)
+    kept = np.flatnonzero(telling[texts.feature])
+    kept = kept[np.lexsort((texts.text[kept], texts.feature[kept]))]
+    numbers, first = np.unique(texts.feature[kept], return_index=True)
+    texts_of = {texts.names[f]: part.tobytes() for f, part in zip(numbers, np.split(texts.text[kept], first[1:]))}
+    distinct = {texts_of[w]: w for w in sorted(texts_of, key=lambda w: (-len(w), w))}  # of features that always go together, the shortest
     vocabulary = {w: i for i, w in enumerate(sorted(distinct.values()))}
-    pairs = np.array([(r, vocabulary[w]) for r, ws in enumerate(words) for w in ws if w in vocabulary], np.int64).reshape(-1, 2)
+    place = np.array([vocabulary.get(texts.names[f], -1) if telling[f] else -1 for f in range(len(texts.names))], np.int64)
+    used = place[texts.feature] >= 0
+    pairs = np.column_stack([texts.text[used], place[texts.feature[used]]]).astype(np.int64)
     row, column, size, n = pairs[:, 0], pairs[:, 1], len(vocabulary), len(grades)
     # grade k lies between cuts k and k + 1; the outer two are infinite
     share = np.array([(np.sum(grades <= j) + 0.5) / (n + 1) for j in range(top)])
@@ -150,9 +188,8 @@ def learn_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", tex
     are left out; of several labels of one document the highest counts.
     """
     sample = labelled_words(docs, labels, label, text, key, rows)
-    words = [sorted({f for word in ws.split() for f in word_features(word)}) for ws in sample["words"]]
-    grades = sample["label"].to_numpy(np.int64)
-    return fit_severity(severity_from_flags(grades, words) if grades.max(initial=0) <= 1 else grades, words)
+    texts, grades = numbered_features(sample["words"]), sample["label"].to_numpy(np.int64)
+    return fit_severity(severity_from_flags(grades, texts) if grades.max(initial=0) <= 1 else grades, texts)
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text", keep: list[str] | None = None, limit: float = 0.25) -> DataFrame:
