@@ -135,7 +135,7 @@ def test_streams_survive_restart_and_match_batch(spark, tiny_dir, tmp_path):
     for i, part in enumerate(parts[2:], start=2):
         pq.write_table(part, landing / f"part-{i}.parquet")
     emitted = streams.run_status_windows(spark, str(landing), windows, str(tmp_path / "ckpt-w"), max_files=1)
-    live = streams.run_rolling_features(spark, windows, enriched, str(tmp_path / "ckpt-r"))
+    live = streams.run_rolling_features(spark, windows, enriched, str(tmp_path / "ckpt-r"), chunk_rows=64)
     assert emitted.count() == emitted.select("series_id", "bucket").distinct().count()
     full = series.pivot_status_counts(spark, tiny_dir)
     joined = emitted.alias("e").join(full.alias("f"), ["series_id", "bucket"])
