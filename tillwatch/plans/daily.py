@@ -14,7 +14,7 @@ from tillwatch.operators.rolling import rolling_statistics
 from tillwatch.operators.series import latest_per_series, pivot_statuses
 from tillwatch.plans.monitoring import LATEST_COLUMNS, VERDICT_COLUMNS, annotate, scored_series, status_mix, verdicts_of
 from tillwatch.plans.incidents import terminal_warnings
-from tillwatch.plans.requests import scored_requests
+from tillwatch.plans.requests import records, with_features
 from tillwatch.plans.series import ENRICHED_COLUMNS
 from tillwatch.sources.models import load_detector_model
 from tillwatch.sources.sinks import append_outbox, replace_day, replace_table, table_exists
@@ -69,27 +69,30 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, day: str = "2025-03
 
 
 HISTORY_COLUMNS = ["request_id", "family", "series_id", "bucket", "anomaly", "value", "pct", "flagged"]
+HISTORY_DDL = "request_id long, family string, series_id long, bucket timestamp, anomaly boolean, value double, pct double, flagged int, day date"
 
 
-def append_history(batch_verdicts: DataFrame, path: str) -> None:
-    """Appends verdict rows whose request is not yet in the history at ``path``.
+def not_in_history(records: DataFrame, path: str) -> DataFrame:
+    """The request records that the verdict history at ``path`` does not hold yet.
 
-    The history is partitioned by the bucket's day and the anti-join keys on
-    (day, request_id), so only the batch's days are read from it.
+    The history is partitioned by the bucket's day, and only the days of these
+    records are read from it; their number is bounded by the calendar.
     """
-    spark = batch_verdicts.sparkSession
-    rows = batch_verdicts.select(*HISTORY_COLUMNS).withColumn("day", utc_date(F.col("bucket")))
-    if table_exists(spark, path):
-        seen = spark.read.parquet(path).select("day", "request_id").distinct()
-        rows = rows.join(seen, ["day", "request_id"], "left_anti")
-    rows = cut_lineage(rows)
-    rows.write.mode("append").partitionBy("day").parquet(path)
+    spark = records.sparkSession
+    if not table_exists(spark, path):
+        return records
+    day = utc_date(F.col("bucket"))
+    days = [row[0] for row in records.select(day).distinct().collect()]
+    seen = spark.read.schema(HISTORY_DDL).parquet(path).where(F.col("day").isin(days))
+    return records.join(seen.select("request_id").distinct(), "request_id", "left_anti")
 
 
 def append_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores the request log and appends it to the day-partitioned verdict history, without repeats."""
-    df, m = scored_requests(spark, data_dir, outputs=("fam_anomaly", "fam_value", "fam_pct", "fam_flagged"))
-    batch = df.select(*detect.family_rows(["request_id", "series_id", "bucket"], m))
+    """Scores the logged requests that are new and appends them to the day-partitioned verdict history."""
+    m = load_detector_model(spark, data_dir)
     path = table_dir(spark, data_dir, "request_verdict_history")
-    append_history(batch, path)
-    return spark.read.schema(batch.select(*HISTORY_COLUMNS).schema).parquet(path)
+    new = with_features(not_in_history(cut_lineage(records(spark, data_dir)), path), m)
+    scored = detect.with_scores(new, m, outputs=("fam_anomaly", "fam_value", "fam_pct", "fam_flagged"))
+    verdicts = scored.select(*detect.family_rows(["request_id", "series_id", "bucket"], m)).select(*HISTORY_COLUMNS)
+    verdicts.withColumn("day", utc_date(F.col("bucket"))).write.mode("append").partitionBy("day").parquet(path)
+    return spark.read.schema(HISTORY_DDL).parquet(path).select(*HISTORY_COLUMNS)
