@@ -53,6 +53,24 @@ def test_rolling_matches_pandas_on_a_built_series(spark):
     assert (got.loc[:13, list(ROLLING_COLUMNS)] == 0.0).all().all()
 
 
+def test_records_are_written_once_and_compressed(spark, tiny_dir):
+    got = series.encode_enriched_records(spark, tiny_dir)
+    want = series.encode_records(series.enriched_series(series.pivot_status_counts(spark, tiny_dir)))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    files = [f for f in got.inputFiles()]
+    assert files and all("enriched_records_jsonl" in f and f.endswith(".gz") for f in files)
+
+
+def test_great_counts_do_not_overflow_the_frames(spark):
+    # Made-up counts whose squares' sums exceed 64 bits.
+    rows = [(1, i, 3_000_000_000 + i % 2, 3_000_000_000 + i % 2) for i in range(40)]
+    wide = spark.createDataFrame(rows, "series_id long, i long, approved long, denied long").select(
+        "series_id", F.timestamp_seconds(F.col("i") * 60).alias("bucket"), "approved", "denied"
+    )
+    got = _sorted(rolling_statistics(wide, statuses=("denied",)))
+    np.testing.assert_allclose(got["denied_approved_roll30_corr"][14:], 1.0)
+
+
 def test_late_merge_equals_full_build(spark, odd_dir):
     got = merge.late_count_merge(spark, odd_dir, cutoff="2025-03-20 00:00:00")
     again = merge.late_count_merge(spark, odd_dir, cutoff="2025-03-20 00:00:00")
