@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tillwatch.operators.incidents import with_span
 from tillwatch.operators.incidents import incidents, warnings
 from tillwatch.plans import daily, monitoring
 from tillwatch.plans import incidents as plans
@@ -91,3 +92,12 @@ def test_streams_without_a_valid_request_give_no_rows(spark, odd_dir, tmp_path,
     m = load_detector_model(spark, odd_dir)
     for name, run in {"scores": streams.run_request_scores, "digests": streams.run_alert_digest}.items():
         assert run(spark, str(tmp_path / "in"), str(tmp_path / name), str(tmp_path / f"{name}-log"), m).count() == 0
+
+
+def test_overlapping_spans_belong_together(spark):
+    # Made-up spans in minutes: the second lies within the first, which the third still touches.
+    spans = spark.createDataFrame([(1, 0, 100), (1, 5, 6), (1, 90, 95), (1, 200, 201)], "k int, a int, b int")
+    minute = "timestamp_seconds({} * 60)".format
+    spans = spans.selectExpr("k", "a", f"{minute('a')} AS start_bucket", f"{minute('b')} AS end_bucket")
+    got = with_span(spans, ["k"], 15 * 60).selectExpr("a", "unix_seconds(_span) div 60 AS span").collect()
+    assert {r["a"]: r["span"] for r in got} == {0: 0, 5: 0, 90: 0, 200: 200}
