@@ -16,6 +16,7 @@ from tillwatch.operators.rolling import rolling_statistics
 from tillwatch.plans import daily, merge, series
 from tillwatch.sources.requests import decode_requests, valid_records
 from tillwatch.streaming import jobs as streams
+from tillwatch.workspace import checkpoint_dir
 
 
 def _sorted(df):
@@ -61,6 +62,15 @@ def test_records_are_written_once_and_compressed(spark, tiny_dir):
     assert files and all("enriched_records_jsonl" in f and f.endswith(".gz") for f in files)
 
 
+def test_statistics_store_no_copy_of_the_minutes(spark, tiny_dir):
+    def stored():
+        return sum(len(files) for _, _, files in os.walk(checkpoint_dir(spark).removeprefix("file:")))
+
+    before = stored()
+    series.enriched_series(series.pivot_status_counts(spark, tiny_dir)).count()
+    assert stored() == before
+
+
 def test_great_counts_do_not_overflow_the_frames(spark):
     # Made-up counts whose squares' sums exceed 64 bits.
     rows = [(1, i, 3_000_000_000 + i % 2, 3_000_000_000 + i % 2) for i in range(40)]
