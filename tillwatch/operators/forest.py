@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -120,38 +121,38 @@ def fit_forest(rows: DataFrame, keys: list[str], trees: int = 100, sample: int =
 
 
 def forest_scorer(nodes: pd.DataFrame):
-    """A pandas UDF from a features array to (score, mean path length) under the given forest.
+    """An Arrow UDF from a features array to (score, mean path length) under the given forest.
 
     Paths are measured against those of as many rows as the trees were grown
     from; with a single row nothing is isolated, and all scores are 0.5.
+    A leaf is its own child, so all rows go down a tree together.
     """
     trees = []
     for _, t in nodes.sort_values(["tree", "node"]).groupby("tree"):
-        sizes = t["size"].to_numpy()
-        extra = np.array([average_path(float(s)) for s in sizes])
-        trees.append((t["feature"].to_numpy(), t["threshold"].to_numpy(), t["left"].to_numpy(), t["right"].to_numpy(), extra))
+        feature, own = t["feature"].to_numpy(), np.arange(len(t))
+        leaf = feature < 0
+        children = np.where(leaf, own, [t["right"], t["left"]])
+        depth = np.zeros(len(t))
+        for node in own[~leaf]:  # parents come before their children
+            depth[children[:, node]] = depth[node] + 1
+        path = depth + np.array([average_path(float(s)) for s in t["size"]])
+        trees.append((np.where(leaf, 0, feature), t["threshold"].to_numpy(), children.T.ravel(), path, int(depth.max())))
     norm = average_path(float(nodes.loc[nodes["node"] == 0, "size"].max()))
     schema = StructType([StructField("score", DoubleType()), StructField("path_length", DoubleType())])
 
-    @F.pandas_udf(schema)
-    def score(features: pd.Series) -> pd.DataFrame:
-        if len(features) == 0:
-            return pd.DataFrame({"score": [], "path_length": []})
-        x = np.stack(features.to_numpy()).astype(float)
-        rows = np.arange(len(x))
-        total = np.zeros(len(x))
-        for feat, thr, left, right, extra in trees:
-            at = np.zeros(len(x), dtype=np.int64)
-            depth = np.zeros(len(x))
-            active = feat[at] >= 0
-            while active.any():
-                f = feat[at[active]]
-                go_left = x[rows[active], f] < thr[at[active]]
-                at[active] = np.where(go_left, left[at[active]], right[at[active]])
-                depth[active] += 1
-                active = feat[at] >= 0
-            total += depth + extra[at]
+    @F.arrow_udf(schema)
+    def score(features: pa.Array) -> pa.Array:
+        x = features.flatten().to_numpy(zero_copy_only=False).astype(float)
+        first = np.arange(len(features)) * (len(x) // max(len(features), 1))
+        total = np.zeros(len(features))
+        for feature, threshold, children, path, levels in trees:
+            at = np.zeros(len(features), dtype=np.int64)
+            for _ in range(levels):
+                goes_left = x.take(first + feature.take(at)) < threshold.take(at)
+                at = children.take(2 * at + goes_left)
+            total += path.take(at)
         mean = total / len(trees)
-        return pd.DataFrame({"score": np.power(2.0, -mean / norm) if norm else np.full(len(x), 0.5), "path_length": mean})
+        scores = np.power(2.0, -mean / norm) if norm else np.full(len(features), 0.5)
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(mean)], names=["score", "path_length"])
 
     return score
