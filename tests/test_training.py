@@ -35,6 +35,21 @@ def test_moments_in_one_pass(spark):
     assert found.mean[4] == 0.1 and found.scale()[4] == 1
 
 
+@pytest.mark.parametrize("spread, ddof", [("stddev_pop", 0), ("stddev_samp", 1)])
+def test_element_moments_take_few_rows_per_task(spark, spread, ddof):
+    x = np.column_stack([np.random.default_rng(3).normal(size=(300, 4)) + 1e6, np.full(300, 0.1)])
+    rows = spark.createDataFrame([(r,) for r in x.tolist()], "z array<double>").repartition(5)
+    found = fit.element_moments(rows, "z", 5, spread)
+    aggregates = found._jdf.queryExecution().optimizedPlan().toString().count("stddev")
+    found = found.orderBy("position").toPandas()
+    np.testing.assert_allclose(found["mean"], x.mean(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(found["spread"][:4], x[:, :4].std(axis=0, ddof=ddof), rtol=1e-9)
+    assert found["spread"][4] == 0 and found["mean"][4] == 0.1 and set(found["rows"]) == {300}
+    assert aggregates == 0  # one aggregate per element makes code too large to be compiled
+    none = fit.element_moments(rows.limit(0), "z", 5, spread).toPandas()
+    assert len(none) == 5 and set(none["rows"]) == {0} and none["mean"].isna().all()
+
+
 def test_scaler_components_and_thresholds(spark, odd_dir, minutes):
     m, x = load_detector_model(spark, odd_dir), minutes[1]
     scaler = training.fit_feature_scaler(spark, odd_dir).orderBy("position").toPandas()

@@ -1,7 +1,7 @@
 """Fitting the detector: regression line, scaler, principal components, error thresholds.
 
 All fits are distributed aggregates.  Means and spreads of the 87 array
-elements come from one wide aggregate (partial aggregation per task).  The
+elements come from one pass, as a row per task and element.  The
 scaler and the covariance for PCA come from one pass: per-task matrices of
 products, summed by Spark.  Only the final 88 x 88 matrix reaches the driver,
 where a symmetric eigendecomposition gives the components.
@@ -9,11 +9,12 @@ where a symmetric eigendecomposition gives the components.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,27 +36,54 @@ def fit_regression(wide: DataFrame, y: str = "denied", x: str = "approved") -> D
     )
 
 
+def _element_matrix(values: pa.Array) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return values.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(len(values), -1)
+
+
+def _partial_spreads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each task's mean, sum of squared distances from it, and extremes of every element of the only column."""
+    rows, mean, squares, low, high = 0, 0.0, 0.0, np.inf, -np.inf
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        x = _element_matrix(batch[0])
+        n, low, high = len(x), np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
+        center = x[0] + (x - x[0]).mean(axis=0)
+        moved = center - mean
+        squares = squares + ((x - center) ** 2).sum(axis=0) + moved**2 * (rows * n / (rows + n))
+        mean, rows = mean + moved * (n / (rows + n)), rows + n
+    if rows:
+        columns = [np.arange(1, len(mean) + 1, dtype=np.int32), np.full(len(mean), rows), mean, squares, low, high]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["position", "rows", "mean", "squares", "low", "high"])
+
+
 def element_moments(df: DataFrame, col: str, width: int, spread: str = "stddev_pop") -> DataFrame:
     """One row per 1-based position: mean and spread of element ``position`` of array ``col``.
 
-    ``spread`` is ``stddev_pop`` or ``stddev_samp``.  All positions are
-    aggregated in one pass; the result is stacked into rows without leaving Spark.
+    ``spread`` is ``stddev_pop`` or ``stddev_samp``.  Tasks take whole matrices of
+    rows, and Spark joins their means and squares, a row per task and position.
     """
-    fn = {"stddev_pop": F.stddev_pop, "stddev_samp": F.stddev_samp}[spread]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i in range(width):
-        v = F.col(col)[i]
-        aggs += [F.avg(v).alias(f"m{i}"), fn(v).alias(f"s{i}")]
-    wide = df.agg(*aggs)
-    stacked = F.inline(
-        F.array(
-            *[
-                F.struct(F.lit(i + 1).alias("position"), F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("spread"))
-                for i in range(width)
-            ]
-        )
+    fewer = {"stddev_pop": 0, "stddev_samp": 1}[spread]
+    parts = df.select(col).mapInArrow(_partial_spreads, "position int, rows long, mean double, squares double, low double, high double")
+    of_position = Window.partitionBy("position")
+    overall = F.sum(F.col("mean") * F.col("rows")).over(of_position) / F.sum("rows").over(of_position)
+    joined = parts.withColumn("overall", overall).groupBy("position").agg(
+        F.sum("rows").alias("rows"),
+        F.first("overall").alias("overall"),
+        F.sum(F.col("squares") + F.col("rows") * F.pow(F.col("mean") - F.col("overall"), F.lit(2.0))).alias("squares"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    constant = F.col("low") == F.col("high")
+    deviation = F.sqrt(F.when(constant, 0.0).otherwise(F.col("squares")) / (F.col("rows") - fewer))
+    positions = df.sparkSession.range(1, width + 1).select(F.col("id").cast("int").alias("position"))
+    return positions.join(joined, "position", "left").select(
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        "position",
+        F.when(constant, F.col("low")).otherwise(F.col("overall")).alias("mean"),
+        F.when(F.col("rows") > fewer, deviation).alias("spread"),
     )
-    return wide.select(F.col("rows").cast("long").alias("rows"), stacked)
 
 
 def fit_scaler(features: DataFrame, names: list[str], col: str = "features") -> DataFrame:
@@ -85,22 +113,24 @@ class Moments:
         return np.where(self.constant, 1.0, np.sqrt(np.diag(self.covariance)))
 
 
-def _partial_moments(around: np.ndarray, col: str):
+def _partial_moments(around: np.ndarray):
     """Each task's sums of products of the elements, less ``around``, and of a 1 beside them; and their extremes."""
     width = len(around)
 
     def partials(batches):
         total, low, high = np.zeros((width + 1, width + 1)), np.full(width, np.inf), np.full(width, -np.inf)
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack(pdf[col].to_numpy()).astype(float)
+        for batch in batches:
+            if batch.num_rows:
+                x = _element_matrix(batch[0])
                 low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
                 x = np.column_stack([x - around, np.ones(len(x))])
                 total += x.T @ x
         if total[-1, -1]:
             i, j = np.triu_indices(width + 1)
             extremes = np.arange(width)
-            yield pd.DataFrame({"i": np.concatenate([i, extremes, extremes]), "j": np.concatenate([j, extremes * 0 - 1, extremes * 0 - 2]), "v": np.concatenate([total[i, j], low, high])})
+            columns = [np.concatenate([i, extremes, extremes]), np.concatenate([j, extremes * 0 - 1, extremes * 0 - 2])]
+            columns = [c.astype(np.int32) for c in columns] + [np.concatenate([total[i, j], low, high])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "j", "v"])
 
     return partials
 
@@ -110,7 +140,7 @@ def moments(df: DataFrame, col: str, around: np.ndarray) -> Moments:
 
     ``around`` is a guess of the means; the nearer it is, the less is lost to rounding.
     """
-    parts = df.select(col).mapInPandas(_partial_moments(around, col), "i int, j int, v double")
+    parts = df.select(col).mapInArrow(_partial_moments(around), "i int, j int, v double")
     summed = parts.groupBy("i", "j").agg(F.sum("v").alias("sum"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
     width = len(around)
     if not summed:
