@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwatch.constants import FAMILIES
-from tillwatch.operators import fit
+from tillwatch.operators import detect, fit
 from tillwatch.operators.forest import average_path, fit_forest, forest_scorer
 from tillwatch.plans import backtest, monitoring, series, training
 from tillwatch.sources.models import load_detector_model, read_model_tables
@@ -50,6 +50,20 @@ def test_element_moments_take_few_rows_per_task(spark, spread, ddof):
     assert len(none) == 5 and set(none["rows"]) == {0} and none["mean"].isna().all()
 
 
+def test_scores_do_not_depend_on_the_rows_scored_together(spark, odd_dir):
+    m = load_detector_model(spark, odd_dir)
+    x = m.center + m.scale * np.random.default_rng(5).normal(size=(2 * detect.ROWS_AT_ONCE + 7, len(m.features)))
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate(x.tolist())], "i int, features array<double>").coalesce(1)
+    found = detect.with_scores(rows, m, outputs=("error", "fam_flagged", "fam_first")).orderBy("i").toPandas()
+    plain = detect.score_matrix(x, m)
+    flags = plain["sigma_flag"] | plain["share_flag"]
+    np.testing.assert_allclose(np.stack(found["error"]), plain["error"], rtol=1e-9, atol=1e-12)
+    groups = [np.array(g) - 1 for g in detect.model_families(m).values()]
+    assert np.stack(found["fam_flagged"]).tolist() == np.stack([flags[:, g].sum(axis=1) for g in groups], axis=1).tolist()
+    first = [[next((int(p) + 1 for p in g if row[p]), 0) for g in groups] for row in flags]
+    assert np.stack(found["fam_first"]).tolist() == first
+
+
 def test_scaler_components_and_thresholds(spark, odd_dir, minutes):
     m, x = load_detector_model(spark, odd_dir), minutes[1]
     scaler = training.fit_feature_scaler(spark, odd_dir).orderBy("position").toPandas()
