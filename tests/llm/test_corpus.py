@@ -45,6 +45,13 @@ def test_encoding_equals_the_tokenizer_library_and_decodes_back(spark, docs, ran
         assert row["decoded"].decode() == text
 
 
+def test_remembered_pieces_are_forgotten_before_they_fill_the_memory(ranks):
+    codec = bpe.Codec(ranks)
+    codec.memory = dict.fromkeys(map(str, range(500_000)), (0,))
+    assert codec.encode(" unheard of") == codec.encode_piece(b" unheard") + codec.encode_piece(b" of")
+    assert len(codec.memory) == 2
+
+
 def test_edits_and_appended_bytes_encode_as_the_whole(ranks):
     codec, rnd = bpe.Codec(ranks), random.Random(1)
     for _ in range(300):

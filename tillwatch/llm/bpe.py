@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -31,7 +32,10 @@ _LATIN_SPLIT = (
 )
 
 #: Pieces whose ids a task remembers, and the longest piece worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 800_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+
+#: Texts whose ids are held at once; few, since every core has a process of its own.
+TEXTS_AT_ONCE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,7 +58,7 @@ class Codec:
         self.parents: dict[int, tuple[int, int] | None] = {}
         self.edges: dict[tuple[int, bool], list[int]] = {}
         self.follows: dict[int, bool] = {}
-        self.memory: dict[str, list[int]] = {}
+        self.memory: dict[str, tuple[int, ...]] = {}
         self._latin, self._any = re.compile(_LATIN_SPLIT), regex.compile(SPLIT)
 
     def split(self, text: str) -> list[str]:
@@ -147,18 +151,18 @@ class Codec:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def _piece_ids(self, piece: str) -> list[int]:
+    def _piece_ids(self, piece: str) -> tuple[int, ...]:
         ids = self.memory.get(piece)
         if ids is None:
-            ids = self.encode_piece(piece.encode("utf-8"))
+            ids = tuple(self.encode_piece(piece.encode("utf-8")))
             if len(piece) <= REMEMBERED_CHARS:
                 if len(self.memory) >= REMEMBERED:
                     self.memory.clear()
                 self.memory[piece] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text, without special tokens."""
+    def encode(self, text: str | None) -> list[int]:
+        """Token ids of a text, without special tokens; none for null."""
         if not text:
             return []
         ids: list[int] = []
@@ -209,13 +213,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
     source = docs.select(*keep, F.col(text).alias("__text"))
     schema = StructType([source.schema[c] for c in keep] + [StructField("n_tokens", LongType()), StructField("ids", BinaryType())])
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks)
         for batch in batches:
-            ids = [np.array(codec.encode(t) if isinstance(t, str) else [], "<u4") for t in batch.pop("__text")]
-            yield batch.assign(n_tokens=[len(x) for x in ids], ids=[x.tobytes() for x in ids])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [np.array(codec.encode(t), "<u4").tobytes() for t in part["__text"].to_pylist()]
+                added = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), *added], [*keep, "n_tokens", "ids"])
 
-    return source.mapInPandas(encode, schema)
+    return source.mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
