@@ -54,6 +54,16 @@ def test_rolling_matches_pandas_on_a_built_series(spark):
     assert (got.loc[:13, list(ROLLING_COLUMNS)] == 0.0).all().all()
 
 
+def test_frames_reach_back_over_chunks_with_few_rows(spark):
+    times = pd.date_range("2025-03-03", periods=60, freq="7min")  # two or three rows in each chunk of 16 minutes
+    rows = pd.DataFrame({"series_id": 1, "bucket": times, "minute_of_day": 0, **{s: np.arange(60) % (i + 3) for i, s in enumerate(STATUSES)}})
+    wide = spark.createDataFrame(pd.concat([rows, rows.head(9).assign(series_id=2)]))
+    got = _sorted(rolling_statistics(wide, chunk_rows=16))
+    pd.testing.assert_frame_equal(got, _sorted(rolling_statistics(wide, chunk_rows=1 << 20)))
+    want = rows["denied"].rolling(15).sum().fillna(0)
+    assert got["denied_roll30_cumsum"].tolist() == want.tolist() + [0.0] * 9
+
+
 def test_records_are_written_once_and_compressed(spark, tiny_dir):
     got = series.encode_enriched_records(spark, tiny_dir)
     want = series.encode_records(series.enriched_series(series.pivot_status_counts(spark, tiny_dir)))
