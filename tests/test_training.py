@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +66,13 @@ def test_scores_do_not_depend_on_the_rows_scored_together(spark, odd_dir):
     assert np.stack(found["fam_first"]).tolist() == first
 
 
+def test_standardising_needs_no_components(spark, odd_dir):
+    m = load_detector_model(spark, odd_dir)
+    rows = spark.createDataFrame([((m.center + 2 * m.scale).tolist(),)], "features array<double>")
+    found = detect.with_scores(rows, dataclasses.replace(m, loadings=m.loadings[:0]), outputs=("z",)).first()["z"]
+    np.testing.assert_allclose(found, 2, atol=1e-6)
+
+
 def test_scaler_components_and_thresholds(spark, odd_dir, minutes):
     m, x = load_detector_model(spark, odd_dir), minutes[1]
     scaler = training.fit_feature_scaler(spark, odd_dir).orderBy("position").toPandas()
