@@ -150,3 +150,14 @@ def test_agreement_of_the_detectors(spark, odd_dir):
     for day, minutes, pca, forest, both in first:
         assert pca == per_day.get(day, 0) and both <= min(pca, forest) and pca + forest - both <= minutes
     assert sum(r[3] for r in first)
+
+
+def test_stored_features_are_evaluated_apart_from_their_stage(spark, tiny_dir):
+    plan = monitoring.series_feature_vectors(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython [unchanged(array(" in plan
+
+
+def test_candidates_of_a_tree_are_drawn_within_compiled_code(spark):
+    rows = spark.range(9).select("id", F.array(F.col("id").cast("double")).alias("features"))
+    plan = fit_forest(rows, ["id"], trees=2, sample=2)._jdf.queryExecution().executedPlan().toString()
+    assert "lambdafunction" not in plan

@@ -106,16 +106,9 @@ def fit_forest(rows: DataFrame, keys: list[str], trees: int = 100, sample: int =
         raise ValueError("cannot fit an isolation forest on no rows")
     width = len(rows.select(features_col).first()[0])
     rate = min(1.0, 2.0 * sample / total)
-    tree_ids = F.sequence(F.lit(0), F.lit(trees - 1))
-    picked = rows.select(
-        *keys,
-        features_col,
-        F.filter(tree_ids, lambda t: _uniform(keys, t, seed) < F.lit(rate)).alias("_trees"),
-    ).where(F.size("_trees") > 0)
-    candidates = picked.select(
-        F.explode("_trees").alias("tree"), F.col(features_col).alias("features"), *keys
-    ).withColumn("u", _uniform(keys, F.col("tree"), seed))
-    return candidates.select("tree", "u", "features").groupBy("tree").applyInPandas(
+    tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
+    drawn = rows.select(*keys, F.col(features_col).alias("features"), tree_ids).withColumn("u", _uniform(keys, F.col("tree"), seed))
+    return drawn.where(F.col("u") < rate).select("tree", "u", "features").groupBy("tree").applyInPandas(
         _grow_function(sample, seed, width), NODE_SCHEMA
     )
 
