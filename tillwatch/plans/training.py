@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import detect
 from tillwatch.operators import fit
+from tillwatch.operators.features import evaluated_apart
 from tillwatch.operators.forest import fit_forest, forest_scorer
 from tillwatch.plans.monitoring import series_feature_vectors, series_features
 from tillwatch.plans.series import enriched_series, pivot_status_counts
@@ -33,7 +34,8 @@ def _series_feature_rows(spark: SparkSession, data_dir: str, m: DetectorModel) -
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature position: mean and population std over all terminal minutes, stored as a model table."""
     m = load_detector_model(spark, data_dir)
-    scaler = fit.fit_scaler(_series_feature_rows(spark, data_dir, m), list(m.features))
+    rows = _series_feature_rows(spark, data_dir, m).select(evaluated_apart(F.col("features")).alias("features"))
+    scaler = fit.fit_scaler(rows, list(m.features))
     return replace_table(scaler, table_dir(spark, data_dir, "model_scaler"))
 
 
@@ -94,7 +96,7 @@ def fit_detector(enriched: DataFrame, like: DetectorModel, k: int, version: int)
         n_components=k, reg_slope=float(line["slope"]), reg_intercept=float(line["intercept"] or 0.0),
     )
     rows = series_features(enriched, base).select("features")
-    found = fit.moments(rows, "features", like.center)
+    found = fit.moments(rows.select(evaluated_apart(F.col("features")).alias("features")), "features", like.center)
     scale = found.scale()
     vectors, _ = fit.principal_components(found.covariance / np.outer(scale, scale), k)
     vectors[found.constant] = 0  # nothing to reconstruct, so their error is exactly 0
