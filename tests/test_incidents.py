@@ -6,11 +6,14 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillwatch.constants import ROLLING_COLUMNS, STATUSES
 from tillwatch.operators.incidents import with_span
 from tillwatch.operators.incidents import incidents, warnings
 from tillwatch.plans import daily, monitoring
 from tillwatch.plans import incidents as plans
+from tillwatch.sources.models import load_detector_model
 from tillwatch.streaming import jobs as streams
 from tillwatch.workspace import table_dir
 
@@ -101,3 +104,14 @@ def test_overlapping_spans_belong_together(spark):
     spans = spans.selectExpr("k", "a", f"{minute('a')} AS start_bucket", f"{minute('b')} AS end_bucket")
     got = with_span(spans, ["k"], 15 * 60).selectExpr("a", "unix_seconds(_span) div 60 AS span").collect()
     assert {r["a"]: r["span"] for r in got} == {0: 0, 5: 0, 90: 0, 200: 200}
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_warnings_score_each_minute_once(spark, tiny_dir):
+    m = load_detector_model(spark, tiny_dir)
+    counts = [F.col("id").alias(s) for s in STATUSES] + [F.col("id").cast("double").alias(c) for c in ROLLING_COLUMNS]
+    minutes = spark.range(3).select(F.col("id").alias("series_id"), F.timestamp_seconds("id").alias("bucket"), F.lit(1).alias("minute_of_day"), *counts)
+    assert plan_of(plans.terminal_warnings(monitoring.scored_series(minutes, m), m)).count("ArrowEvalPython") == 1
