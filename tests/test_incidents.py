@@ -115,3 +115,10 @@ def test_warnings_score_each_minute_once(spark, tiny_dir):
     counts = [F.col("id").alias(s) for s in STATUSES] + [F.col("id").cast("double").alias(c) for c in ROLLING_COLUMNS]
     minutes = spark.range(3).select(F.col("id").alias("series_id"), F.timestamp_seconds("id").alias("bucket"), F.lit(1).alias("minute_of_day"), *counts)
     assert plan_of(plans.terminal_warnings(monitoring.scored_series(minutes, m), m)).count("ArrowEvalPython") == 1
+
+
+def test_unchecked_minutes_are_found_before_their_statistics(spark, tiny_dir, monkeypatch):
+    written, replace_table = [], plans.replace_table
+    monkeypatch.setattr(plans, "replace_table", lambda df, *where: written.append(df) or replace_table(df, *where))
+    plans.missed_warnings(spark, tiny_dir)
+    assert "Join" not in plan_of(written[0])
